@@ -55,7 +55,7 @@ def filter_items_in(rows: DataFrame, items: DataFrame, item: str = "item", items
     join, so the set may be any size and never multiplies rows."""
     key = items_key or item
     wanted = items.select(F.col(key).alias(item))
-    return rows.join(wanted, item, "left_semi")
+    return rows.join(wanted, item, "left_semi").select(*rows.columns)
 
 
 def dedupe_catalogue(books: DataFrame) -> DataFrame:
