@@ -31,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Raises when the session has none: a job must not fall back to a folder that
     only one machine can see."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
