@@ -12,11 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare
-# fraction.  Exponents, 'NaN' and 'Infinity' are not decimal numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# fraction.  Exponents, 'NaN' and 'Infinity' are not decimal numbers.  Patterns
+# end in \z (end of input): Java's $ would also match before a final newline.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A whole rating written as digits, optionally followed by a decimal point and zeros.
-WHOLE_RATING_PATTERN = r"^[0-9]+(\.0*)?$"
+WHOLE_RATING_PATTERN = r"^[0-9]+(\.0*)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -5,12 +5,14 @@ frequency descending, ties by label ascending in code-point order (so ``'10'``
 precedes ``'9'``).  Unlike an in-memory string indexer, the labels never travel
 to the driver, so a dictionary may hold billions of labels.
 
-Dense codes without a single-task global sort: the distinct labels are
-range-partitioned on the code order and sorted within each partition; each row
-takes its position inside its partition, the partition sizes (one small row per
-partition) give running offsets, and the code is offset + position.  Range
-boundaries are sampled, so the partitioned rows are checkpointed before both the
-positions and the sizes are read from them.
+Dense codes need a global order.  The distinct labels are counted first; up
+to ``SMALL_DICTIONARY`` labels (a measured bound, like a broadcast threshold)
+are numbered by one sorted window in a single task.  Beyond it no task sees
+all labels: the labels are range-partitioned on the code order and sorted
+within each partition; each row takes its position inside its partition, the
+partition sizes (one small row per partition) give running offsets, and the
+code is offset + position.  Range boundaries are sampled, so the partitioned
+rows are checkpointed before both the positions and the sizes are read.
 """
 
 from __future__ import annotations
@@ -21,11 +23,27 @@ from pyspark.sql import functions as F
 from shelfwise.session import ensure_checkpoint_dir, shuffle_partitions
 
 _POSITION_BITS = 33  # monotonically_increasing_id = partition index << 33 | position
+SMALL_DICTIONARY = 2_000_000
 
 
-def dense_codes(df: DataFrame, order: list[Column], code: str = "code", partitions: int | None = None) -> DataFrame:
+def dense_codes(
+    df: DataFrame,
+    order: list[Column],
+    code: str = "code",
+    partitions: int | None = None,
+    small_limit: int = SMALL_DICTIONARY,
+) -> DataFrame:
     """Add ``code``: the 0-based position of each row in ``order``, which must be
     a total order over the rows (for example frequency, then a unique label)."""
+    df = df.persist()
+    if df.count() <= small_limit:
+        # Measured small: one task sorts at most ``small_limit`` rows.
+        numbered = df.withColumn(code, (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
+        return numbered.persist()
+    return _range_codes(df, order, code, partitions)
+
+
+def _range_codes(df: DataFrame, order: list[Column], code: str, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
@@ -71,6 +89,33 @@ def fit_dictionary(rows: DataFrame, column: str, partitions: int | None = None)
     return coded.select("label", "frequency", "code")
 
 
+def fit_dictionaries(rows: DataFrame, columns: list[str], partitions: int | None = None) -> dict[str, DataFrame]:
+    """Dictionaries of several columns from one pass over ``rows``.
+
+    The values of all columns are stacked as ``(column, label)`` pairs, counted
+    in one aggregation and coded in one range-partitioned pass ordered by column
+    first; each dictionary's codes restart at 0 by subtracting the first global
+    position of its column (one small row per column)."""
+    stacked = rows.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("label")) for c in columns])
+        ).alias("_e")
+    ).select("_e.column", "_e.label")
+    freq = (
+        stacked.where(F.col("label").isNotNull())
+        .groupBy("column", "label")
+        .agg(F.count(F.lit(1)).alias("frequency"))
+    )
+    coded = dense_codes(
+        freq, [F.col("column").asc(), F.col("frequency").desc(), F.col("label").asc()], "_global", partitions
+    )
+    starts = coded.groupBy("column").agg(F.min("_global").alias("_start"))
+    coded = coded.join(F.broadcast(starts), "column").select(
+        "column", "label", "frequency", (F.col("_global") - F.col("_start")).cast("int").alias("code")
+    )
+    return {c: coded.where(F.col("column") == c).select("label", "frequency", "code") for c in columns}
+
+
 def encode(rows: DataFrame, dictionaries: dict[str, DataFrame], suffix: str = "_code") -> DataFrame:
     """Add ``<column><suffix>`` for each dictionary, keeping the original columns.
     Rows whose value has no code (null or unknown) drop out, as an indexer that

@@ -83,11 +83,15 @@ def nnls_normal(a: np.ndarray, b: np.ndarray, max_iter: int | None = None) -> np
     return x
 
 
-def _solve_batch(sums: pd.Series, counts: pd.Series, reg: float, rank: int) -> pd.Series:
+def _solve_batch(sums: pd.Series, counts: pd.Series, reg: float) -> pd.Series:
+    """Solve each entity's system.  A summed vector holds the r x r Gram matrix
+    followed by the r-vector of rating-weighted factors, so r follows from its
+    length (r^2 + r)."""
     out = []
-    eye = np.eye(rank)
     for s, n in zip(sums, counts):
         s = np.asarray(s, dtype=np.float64)
+        rank = int((np.sqrt(1 + 4 * len(s)) - 1) / 2)
+        eye = np.eye(rank)
         gram = s[: rank * rank].reshape(rank, rank)
         rhs = s[rank * rank :]
         x = nnls_normal(gram + reg * float(n) * eye, rhs)
@@ -112,7 +116,8 @@ def solve_side(
     ``rows`` holds ``(key, other, label)`` with repeats; rows whose ``other`` has
     no fixed factors are ignored (they neither count in n_u nor contribute).
     ``fixed`` holds ``(fixed_key or other, features)``.  Returns ``(key, features)``
-    with ``features`` an ``array<float>`` of length ``rank``."""
+    with ``features`` an ``array<float>`` as long as the fixed factors (``rank``
+    is kept for callers that state it)."""
     fk = fixed_key or other
     y = F.col("_y")
     joined = rows.select(F.col(key), F.col(other), F.col(label).cast("double").alias("_r")).join(
@@ -127,7 +132,7 @@ def solve_side(
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def solve(sums: pd.Series, counts: pd.Series) -> pd.Series:
-        return _solve_batch(sums, counts, reg, rank)
+        return _solve_batch(sums, counts, reg)
 
     return summed.select(F.col(key), solve(vector_to_array(F.col("_s")), F.col("_n")).alias(features))
 
@@ -217,6 +222,7 @@ def fit_als(
     method: str = "auto",
     largest_group: int | None = None,
     hot_row_limit: int = HOT_ROW_LIMIT,
+    blocks: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Train factors with ``method`` 'mllib', 'normal_equations' or 'auto'.
 
@@ -227,7 +233,7 @@ def fit_als(
     if method == "auto":
         method = "mllib" if (largest_group is not None and largest_group <= hot_row_limit) else "normal_equations"
     if method == "mllib":
-        return fit_als_mllib(rows, user, item, label, rank, max_iter, reg, seed)
+        return fit_als_mllib(rows, user, item, label, rank, max_iter, reg, seed, blocks)
     if method == "normal_equations":
         return fit_als_normal_equations(rows, user, item, label, rank, max_iter, reg, seed)
     raise ValueError(f"unknown training method {method!r}")

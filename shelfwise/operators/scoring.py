@@ -27,9 +27,14 @@ from pyspark.sql import types as T
 
 from shelfwise.functions import dot
 
-LEFT_BLOCK_ROWS = 2048
-RIGHT_BLOCK_ROWS = 8192
-_CHUNK = 1024
+# Block sizes.  A right block is held whole by one task (its features and one
+# score chunk), so its row count is capped by memory, not by data size: 262,144
+# rows of rank-25 factors take 26 MB, and score chunks stay near 64 MB.  Left
+# blocks are sized to give every core work, within bounds.
+MAX_RIGHT_BLOCK_ROWS = 262_144
+MIN_LEFT_BLOCK_ROWS = 256
+MAX_LEFT_BLOCK_ROWS = 4096
+SCORE_CHUNK_BYTES = 64 * 1024 * 1024
 
 
 def predict(
@@ -77,8 +82,9 @@ def _ranked_block_pairs(k: int, with_exclusions: bool):
                         np.fromiter((rpos[v] for v in row.xr), dtype=np.int64, count=len(row.xr)),
                     )
                 kk = min(k, len(rkeys))
-                for start in range(0, len(lkeys), _CHUNK):
-                    stop = min(start + _CHUNK, len(lkeys))
+                chunk = max(1, SCORE_CHUNK_BYTES // (8 * len(rkeys)))
+                for start in range(0, len(lkeys), chunk):
+                    stop = min(start + chunk, len(lkeys))
                     scores = lmat[start:stop] @ rmat.T
                     if masked is not None:
                         sel = (masked[0] >= start) & (masked[0] < stop)
@@ -135,8 +141,8 @@ def top_k(
     right_key: str,
     features: str = "features",
     exclude: DataFrame | None = None,
-    left_block_rows: int = LEFT_BLOCK_ROWS,
-    right_block_rows: int = RIGHT_BLOCK_ROWS,
+    left_block_rows: int | None = None,
+    right_block_rows: int = MAX_RIGHT_BLOCK_ROWS,
 ) -> DataFrame:
     """For each row of ``left``, the ``k`` rows of ``right`` with the highest dot
     product, ties by right key ascending.  Both keys must be unique.
@@ -156,6 +162,9 @@ def top_k(
             ]
         )
         return spark.createDataFrame([], schema)
+    if left_block_rows is None:
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        left_block_rows = min(MAX_LEFT_BLOCK_ROWS, max(MIN_LEFT_BLOCK_ROWS, math.ceil(n_left / (2 * cores))))
     lb = max(1, math.ceil(n_left / left_block_rows))
     rb = max(1, math.ceil(n_right / right_block_rows))
     lblocks = _blocks(left, left_key, features, lb, "l")

@@ -76,7 +76,7 @@ def validate_books(books: DataFrame) -> DataFrame:
     partially before the shuffle, instead of a window that would hold all rows
     of one ISBN in one task."""
     t = F.trim(F.col("year_of_publication"))
-    year_value = F.when(t.rlike(r"^[0-9]{1,4}$"), t.try_cast("int"))
+    year_value = F.when(t.rlike(r"^[0-9]{1,4}\z"), t.try_cast("int"))
     year = F.when(year_value.between(MIN_YEAR, MAX_YEAR), year_value)
     counts = books.groupBy("isbn").agg(F.count(F.lit(1)).alias("_copies"))
     flagged = books.join(counts, "isbn", "left").select(

@@ -65,8 +65,7 @@ def rating_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_dictionaries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three dictionaries over one shared interaction plan."""
-    rows = project_interactions(spark, data_dir)
-    return {c: dicts.fit_dictionary(rows, c) for c in ("user", "item", "rating")}
+    return dicts.fit_dictionaries(project_interactions(spark, data_dir), ["user", "item", "rating"])
 
 
 def dictionary_encode(spark: SparkSession, data_dir: str, dictionaries: dict[str, DataFrame] | None = None) -> DataFrame:

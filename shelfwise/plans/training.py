@@ -25,10 +25,11 @@ from shelfwise.functions import decimal_label, display_line
 from shelfwise.operators import dictionary as dicts
 from shelfwise.operators import metrics as M
 from shelfwise.operators.factorization import MAX_ITER, RANK, REG_PARAM, SEED, fit_als, solve_side
-from shelfwise.operators.interactions import join_ratings_books, join_ratings_readers
+from shelfwise.operators.interactions import drop_invalid_labels, join_ratings_books, join_ratings_readers
 from shelfwise.operators.scoring import predict, top_k
+from shelfwise.operators.split import hash_split
 from shelfwise.plans.evaluation import stored_model_metrics
-from shelfwise.plans.prepare import fitted_dictionaries, ingest_books, ingest_ratings, train_test_split
+from shelfwise.plans.prepare import fitted_dictionaries, ingest_books, ingest_ratings, project_interactions, train_test_split
 from shelfwise.plans.recommend import TOP_K, NoRecommendations, catalogue_titles, most_active_reader
 from shelfwise.session import checkpoint_root, run_folder
 from shelfwise.sources.bundle import BundleError, load_bundle, save_bundle
@@ -69,17 +70,23 @@ def _labelled(rows: DataFrame, label: str, rating_dictionary: DataFrame) -> Data
 
 
 def train_model(spark: SparkSession, data_dir: str, params: dict | None = None, method: str = "auto") -> TrainedModel:
-    """Fit dictionaries, split, and train factors on the training rows."""
+    """Fit dictionaries, split, and train factors on the training rows.
+
+    The joined interaction rows feed the dictionaries, the split and the
+    evaluation, so they are persisted once (recomputable from their lineage if
+    an executor is lost) instead of being re-joined for each use."""
     p = {**DEFAULT_PARAMS, **(params or {})}
-    dictionaries = fitted_dictionaries(spark, data_dir)
-    split_rows = _labelled(train_test_split(spark, data_dir, p["split_seed"]), p["label"], dictionaries["rating"])
+    rows = project_interactions(spark, data_dir).persist()
+    dictionaries = dicts.fit_dictionaries(rows, ["user", "item", "rating"])
+    split = hash_split(drop_invalid_labels(rows), seed=p["split_seed"], train_share=p["train_share"])
+    split_rows = _labelled(split, p["label"], dictionaries["rating"])
     train = dicts.encode(split_rows.where(F.col("split") == "train"), {"user": dictionaries["user"], "item": dictionaries["item"]})
     # The busiest reader and book (code 0 of each dictionary) bound the rows any
-    # one entity brings to a training task.
-    largest = max(
-        (d.where(F.col("code") == 0).select("frequency").first() or [0])[0]
-        for d in (dictionaries["user"], dictionaries["item"])
-    )
+    # one entity brings to a training task; the reader frequencies sum to the
+    # number of interaction rows, which sizes the factor blocks.
+    sizes = dictionaries["user"].agg(F.sum("frequency"), F.max("frequency")).first()
+    busiest_book = dictionaries["item"].agg(F.max("frequency")).first()[0] or 0
+    n_rows, largest = int(sizes[0] or 0), max(int(sizes[1] or 0), int(busiest_book))
     users, items = fit_als(
         train,
         "user_code",
@@ -91,12 +98,20 @@ def train_model(spark: SparkSession, data_dir: str, params: dict | None = None,
         seed=p["seed"],
         method=method,
         largest_group=largest,
+        blocks=factor_blocks(spark, n_rows),
     )
     reader_factors = dicts.decode(users, dictionaries["user"], "user_code", "user_id").select("user_id", "features")
     book_factors = dicts.decode(items, dictionaries["item"], "item_code", "isbn").select("isbn", "features")
     return TrainedModel(reader_factors, book_factors, dictionaries, p, split_rows)
 
 
+def factor_blocks(spark: SparkSession, n_rows: int, rows_per_block: int = 200_000) -> int:
+    """Blocks per side for training: about ``rows_per_block`` ratings per block,
+    at least 2 and at most four per core of the cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(2, min(4 * cores, -(-n_rows // rows_per_block)))
+
+
 def as_kind_rows(reader_factors: DataFrame, book_factors: DataFrame) -> DataFrame:
     """Both factor tables as ``(kind, id, features)``."""
     return reader_factors.select(F.lit("reader").alias("kind"), F.col("user_id").alias("id"), "features").unionByName(

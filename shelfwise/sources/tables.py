@@ -64,5 +64,16 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``.  Column pruning and filters reach the
-    Parquet scan through Catalyst, so callers just select what they need."""
-    return spark.read.parquet(table_path(folder, name))
+    Parquet scan through Catalyst, so callers just select what they need.
+
+    A Parquet row group is the smallest unit a scan can split, so a table
+    stored as a few large row groups scans in a few tasks however many cores
+    there are.  When the scan has fewer partitions than the cluster has cores,
+    its rows are spread round-robin so that the per-row work after it (hashing,
+    parsing, joins) uses every core; a large table already scans in many
+    partitions and is left alone."""
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
