@@ -90,7 +90,8 @@ def _ranked_block_pairs(k: int, with_exclusions: bool):
                         sel = (masked[0] >= start) & (masked[0] < stop)
                         scores[masked[0][sel] - start, masked[1][sel]] = -np.inf
                     if kk < len(rkeys):
-                        kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
+                        cut = len(rkeys) - kk
+                        kth = np.partition(scores, cut, axis=1)[:, cut]
                         keep = scores >= kth[:, None]
                     else:
                         keep = np.ones(scores.shape, dtype=bool)
@@ -143,14 +144,16 @@ def top_k(
     exclude: DataFrame | None = None,
     left_block_rows: int | None = None,
     right_block_rows: int = MAX_RIGHT_BLOCK_ROWS,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """For each row of ``left``, the ``k`` rows of ``right`` with the highest dot
     product, ties by right key ascending.  Both keys must be unique.
 
     ``exclude`` holds ``(left_key, right_key)`` pairs that may not be returned.
-    Returns ``(left_key, rank, right_key, score)`` with rank 1..min(k, eligible)."""
-    n_left = left.count()
-    n_right = right.count()
+    ``sizes`` may give upper bounds of the two row counts when the caller knows
+    them; they only size the blocks.  Returns ``(left_key, rank, right_key,
+    score)`` with rank 1..min(k, eligible)."""
+    n_left, n_right = sizes if sizes is not None else (left.count(), right.count())
     if n_left == 0 or n_right == 0:
         spark = left.sparkSession
         schema = T.StructType(
@@ -187,8 +190,13 @@ def top_k(
         pairs = pairs.withColumn("xl", F.lit(None).cast("array<string>")).withColumn(
             "xr", F.lit(None).cast("array<string>")
         )
-    pairs = pairs.select("_lb", "_rb", "lkeys", "lfeat", "rkeys", "rfeat", "xl", "xr").repartition(
-        lb * rb, "_lb", "_rb"
+    # One block pair per task: pair ids are dense, so range partitioning on them
+    # spreads the pairs evenly where hashing would stack some and leave others idle.
+    pairs = (
+        pairs.select("_lb", "_rb", "lkeys", "lfeat", "rkeys", "rfeat", "xl", "xr")
+        .withColumn("_pair", F.col("_lb") * F.lit(rb) + F.col("_rb"))
+        .repartitionByRange(lb * rb, "_pair")
+        .drop("_pair")
     )
     scored = pairs.mapInPandas(
         _ranked_block_pairs(k, with_ex), "_lk string, _rk string, score double, _rank int"

@@ -13,7 +13,7 @@ from shelfwise.operators.reports import distinct_events
 from shelfwise.operators.split import hash_split, random_split
 from shelfwise.operators.validation import validate_books, validate_ratings
 from shelfwise.session import run_folder
-from shelfwise.sources.tables import SCHEMAS, read_table, table_path
+from shelfwise.sources.tables import read_table
 
 SPLIT_SEED = 42
 
@@ -111,15 +111,19 @@ def labelled_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -
 # ---------------------------------------------------------------- validated copies
 
 def ingest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate every snapshot rating row.  Rows without a problem go to
-    ``<output>/clean``, the rest with their problem to ``<output>/quarantine``;
-    returns all rows read back from the two tables."""
+    """Validate every snapshot rating row, read against the declared all-text
+    schema.  One pass writes rows without a problem to the clean table
+    ``<output>/kind=clean`` and the others, with their problem, to the
+    quarantine table ``<output>/kind=quarantine``; each folder is a table of its
+    own.  Returns all rows read back."""
     out = output or run_folder(spark, "ingest_ratings")
-    raw = spark.read.schema(SCHEMAS["book_ratings"]).parquet(table_path(data_dir, "book_ratings"))
-    checked = validate_ratings(raw)
-    checked.where(F.col("problem").isNull()).write.mode("errorifexists").parquet(f"{out}/clean")
-    checked.where(F.col("problem").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean").unionByName(spark.read.parquet(f"{out}/quarantine"))
+    checked = validate_ratings(read_table(spark, data_dir, "book_ratings", declared=True))
+    kind = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind").parquet(out)
+    return spark.read.schema(_CHECKED_RATINGS).parquet(f"{out}/kind=clean", f"{out}/kind=quarantine")
+
+
+_CHECKED_RATINGS = "user_id string, isbn string, book_rating string, rating int, problem string"
 
 
 def ingest_books(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -127,7 +131,7 @@ def ingest_books(spark: SparkSession, data_dir: str, output: str | None = None)
     row.  Writes the validated catalogue to ``<output>/catalogue`` and the
     flagged rows to ``<output>/quarantine``; returns the validated catalogue."""
     out = output or run_folder(spark, "ingest_books")
-    checked = validate_books(spark.read.schema(SCHEMAS["books"]).parquet(table_path(data_dir, "books")))
+    checked = validate_books(read_table(spark, data_dir, "books", declared=True))
     checked.write.mode("errorifexists").parquet(f"{out}/catalogue")
     written = spark.read.parquet(f"{out}/catalogue")
     written.where(F.col("missing_title") | F.col("repeated_isbn") | F.col("bad_year")).write.mode(

@@ -149,9 +149,11 @@ def _candidate_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir, "book_factors").join(_t(spark, data_dir, "books").select("isbn"), "isbn", "left_semi")
 
 
-def titled_top_k(readers: DataFrame, candidates: DataFrame, books: DataFrame, k: int = TOP_K) -> DataFrame:
+def titled_top_k(
+    readers: DataFrame, candidates: DataFrame, books: DataFrame, k: int = TOP_K, sizes: tuple[int, int] | None = None
+) -> DataFrame:
     """``user_id, rank, isbn, score, title`` for the given readers."""
-    ranked = top_k(readers, candidates, k, "user_id", "isbn")
+    ranked = top_k(readers, candidates, k, "user_id", "isbn", sizes=sizes)
     return ranked.join(catalogue_titles(books), "isbn", "left").select("user_id", "rank", "isbn", "score", "title")
 
 
@@ -175,7 +177,10 @@ def recommend_one_reader(spark: SparkSession, data_dir: str, reader_id: str | No
     one = served.where(F.col("user_id") == F.lit(rid))
     if one.isEmpty():
         raise NoRecommendations(rid)
-    titled = titled_top_k(one, _candidate_books(spark, data_dir), _t(spark, data_dir, "books"), k)
+    # Reader ids are unique, so the left side is one row; the candidates are at
+    # most the stored book factors.
+    bound = (1, _t(spark, data_dir, "book_factors").count())
+    titled = titled_top_k(one, _candidate_books(spark, data_dir), _t(spark, data_dir, "books"), k, sizes=bound)
     return titled.select("user_id", "rank", "isbn", "title", "score")
 
 
@@ -229,7 +234,8 @@ def filter_books_in(spark: SparkSession, data_dir: str, reader_id: str | None =
     readers = _t(spark, data_dir, "reader_factors")
     rid = reader_id if reader_id is not None else most_active_reader(_t(spark, data_dir, "book_ratings"), readers)
     one = readers.where(F.col("user_id") == F.lit(rid))
-    picked = top_k(one, _t(spark, data_dir, "book_factors"), k, "user_id", "isbn").select("isbn")
+    books = _t(spark, data_dir, "book_factors")
+    picked = top_k(one, books, k, "user_id", "isbn", sizes=(1, books.count())).select("isbn")
     return filter_items_in(project_interactions(spark, data_dir), picked, "item", "isbn")
 
 

@@ -105,7 +105,7 @@ def train_model(spark: SparkSession, data_dir: str, params: dict | None = None,
     return TrainedModel(reader_factors, book_factors, dictionaries, p, split_rows)
 
 
-def factor_blocks(spark: SparkSession, n_rows: int, rows_per_block: int = 200_000) -> int:
+def factor_blocks(spark: SparkSession, n_rows: int, rows_per_block: int = 100_000) -> int:
     """Blocks per side for training: about ``rows_per_block`` ratings per block,
     at least 2 and at most four per core of the cluster."""
     cores = spark.sparkContext.defaultParallelism
@@ -241,7 +241,7 @@ def recommend_for_reader(
     one = readers.where(F.col("user_id") == F.lit(rid))
     if one.isEmpty():
         raise NoRecommendations(rid)
-    ranked = top_k(one, bundle.part("book_factors"), k, "user_id", "isbn")
+    ranked = top_k(one, bundle.part("book_factors"), k, "user_id", "isbn", sizes=(1, bundle.row_counts["book_factors"]))
     titled = ranked.join(catalogue_titles(_t(spark, data_dir, "books")), "isbn", "left")
     return titled.select("user_id", "rank", "isbn", "title", "score")
 

@@ -62,7 +62,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, declared: bool = False) -> DataFrame:
     """Read table ``name`` from ``folder``.  Column pruning and filters reach the
     Parquet scan through Catalyst, so callers just select what they need.
 
@@ -71,8 +71,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     there are.  When the scan has fewer partitions than the cluster has cores,
     its rows are spread round-robin so that the per-row work after it (hashing,
     parsing, joins) uses every core; a large table already scans in many
-    partitions and is left alone."""
-    df = spark.read.parquet(table_path(folder, name))
+    partitions and is left alone.
+
+    With ``declared`` the table is read against its declared schema instead of
+    the schema stored in the files."""
+    reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
+    df = reader.parquet(table_path(folder, name))
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
