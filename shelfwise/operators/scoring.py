@@ -192,12 +192,13 @@ def top_k(
         )
     # One block pair per task: pair ids are dense, so range partitioning on them
     # spreads the pairs evenly where hashing would stack some and leave others idle.
-    pairs = (
-        pairs.select("_lb", "_rb", "lkeys", "lfeat", "rkeys", "rfeat", "xl", "xr")
-        .withColumn("_pair", F.col("_lb") * F.lit(rb) + F.col("_rb"))
-        .repartitionByRange(lb * rb, "_pair")
-        .drop("_pair")
-    )
+    pairs = pairs.select("_lb", "_rb", "lkeys", "lfeat", "rkeys", "rfeat", "xl", "xr")
+    if lb * rb > 1:
+        pairs = (
+            pairs.withColumn("_pair", F.col("_lb") * F.lit(rb) + F.col("_rb"))
+            .repartitionByRange(lb * rb, "_pair")
+            .drop("_pair")
+        )
     scored = pairs.mapInPandas(
         _ranked_block_pairs(k, with_ex), "_lk string, _rk string, score double, _rank int"
     )

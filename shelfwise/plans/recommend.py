@@ -47,7 +47,8 @@ def catalogue_titles(books: DataFrame) -> DataFrame:
 def most_active_reader(ratings: DataFrame, eligible: DataFrame) -> str:
     """The eligible reader with the most rating rows (ties by id): the default
     reader for single-reader jobs.  Brings back one row."""
-    counts = ratings.join(eligible.select("user_id"), "user_id", "left_semi").groupBy("user_id").count()
+    # Counting first shrinks the ratings to one row per reader before the join.
+    counts = ratings.groupBy("user_id").count().join(eligible.select("user_id"), "user_id", "left_semi")
     row = counts.orderBy(F.col("count").desc(), F.col("user_id").asc()).select("user_id").first()
     if row is None:
         row = eligible.select("user_id").orderBy("user_id").first()
@@ -56,6 +57,14 @@ def most_active_reader(ratings: DataFrame, eligible: DataFrame) -> str:
     return row.user_id
 
 
+def first_reader(eligible: DataFrame) -> str:
+    """The eligible reader with the smallest id: a cheap repeatable default."""
+    row = eligible.agg(F.min("user_id")).first()
+    if row is None or row[0] is None:
+        raise NoRecommendations("<none>")
+    return row[0]
+
+
 # ---------------------------------------------------------------- all readers
 
 def topk_all_readers(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -137,6 +146,16 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalogue lists
 
+def single_reader(factors: DataFrame, reader_id: str) -> DataFrame:
+    """The factor row of one reader as a one-row local table (reader ids are
+    unique, so this brings one row of factors to the driver).  Raises
+    ``NoRecommendations`` when the reader has no factors."""
+    row = factors.where(F.col("user_id") == F.lit(reader_id)).select("user_id", "features").first()
+    if row is None:
+        raise NoRecommendations(reader_id)
+    return factors.sparkSession.createDataFrame([(row.user_id, row.features)], "user_id string, features array<float>")
+
+
 def _served_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered readers with stored factors: ``user_id, features``."""
     return _t(spark, data_dir, "reader_factors").join(
@@ -170,15 +189,13 @@ def recommend_all_readers_titled(spark: SparkSession, data_dir: str, output: str
 
 def recommend_one_reader(spark: SparkSession, data_dir: str, reader_id: str | None = None, k: int = TOP_K) -> DataFrame:
     """One reader's k best catalogue books from the stored model, resolved by the
-    reader's own id.  Raises ``NoRecommendations`` when the reader is not a
-    registered reader with factors."""
+    reader's own id (by default the served reader with the smallest id).
+    Raises ``NoRecommendations`` when the reader is not a registered reader with
+    factors."""
     served = _served_readers(spark, data_dir)
-    rid = reader_id if reader_id is not None else most_active_reader(_t(spark, data_dir, "book_ratings"), served)
-    one = served.where(F.col("user_id") == F.lit(rid))
-    if one.isEmpty():
-        raise NoRecommendations(rid)
-    # Reader ids are unique, so the left side is one row; the candidates are at
-    # most the stored book factors.
+    rid = reader_id if reader_id is not None else first_reader(served)
+    one = single_reader(served, rid)
+    # The candidates are at most the stored book factors.
     bound = (1, _t(spark, data_dir, "book_factors").count())
     titled = titled_top_k(one, _candidate_books(spark, data_dir), _t(spark, data_dir, "books"), k, sizes=bound)
     return titled.select("user_id", "rank", "isbn", "title", "score")

@@ -13,9 +13,7 @@ ranked AS (
     FROM served l, candidates r)
   WHERE rank <= 20),
 chosen AS (
-  SELECT user_id FROM book_ratings
-  WHERE user_id IN (SELECT user_id FROM served)
-  GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+  SELECT min(user_id) AS user_id FROM served)
 SELECT k.user_id, k.rank, k.isbn, t.title, k.score
 FROM ranked k LEFT JOIN titles t ON t.isbn = k.isbn
 WHERE k.user_id = (SELECT user_id FROM chosen)
