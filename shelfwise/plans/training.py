@@ -187,10 +187,11 @@ def _fingerprint(spark: SparkSession, data_dir: str, params: dict) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
-def session_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Bundle folder shared by the jobs of one Spark application on one data folder."""
+def session_model_path(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Bundle folder of one job in one Spark application on one data folder: a
+    second call of the job in the same application reuses the bundle."""
     key = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/shelfwise/models/{spark.sparkContext.applicationId}/{key}"
+    return f"{checkpoint_root(spark)}/shelfwise/models/{spark.sparkContext.applicationId}/{job}/{key}"
 
 
 def load_or_train(spark: SparkSession, data_dir: str, path: str, params: dict | None = None, method: str = "auto"):
@@ -213,7 +214,7 @@ def load_or_train(spark: SparkSession, data_dir: str, path: str, params: dict |
 def model_load_or_train(spark: SparkSession, data_dir: str, bundle_path: str | None = None, params: dict | None = None) -> DataFrame:
     """Load a complete bundle for the same data and settings, or train and store
     one; one row says which happened, with the settings, factor counts and RMSE."""
-    path = bundle_path or session_model_path(spark, data_dir)
+    path = bundle_path or session_model_path(spark, data_dir, "model_load_or_train")
     bundle, trained = load_or_train(spark, data_dir, path, params)
     p = bundle.params
     rmse = bundle.part("metrics").select("rmse")
@@ -234,7 +235,7 @@ def recommend_for_reader(
     """Train (or reuse) the model and return one reader's k best trained books,
     ranked, with titles.  Raises ``NoRecommendations`` for a reader without
     factors.  Without ``reader_id`` the most active trained reader is used."""
-    path = bundle_path or session_model_path(spark, data_dir)
+    path = bundle_path or session_model_path(spark, data_dir, "recommend_for_reader")
     bundle, _ = load_or_train(spark, data_dir, path)
     readers = bundle.part("reader_factors")
     rid = reader_id if reader_id is not None else most_active_reader(_t(spark, data_dir, "book_ratings"), readers)
