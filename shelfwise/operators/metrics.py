@@ -48,8 +48,3 @@ def evaluate(predictions: DataFrame, label: str = "label", prediction: str = "pr
     """One row: n_test, n_scored, n_exact, rmse, accuracy, one_minus_rmse."""
     cols = _metric_columns(label, prediction)
     return predictions.agg(*[c.alias(name) for name, c in cols.items()])
-
-
-def rmse_of(rows: DataFrame, label: str, prediction: Column) -> Column:
-    """Helper for ad-hoc RMSE of an expression over rows."""
-    return F.sqrt(F.avg(F.pow(prediction - F.col(label), 2)))

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same tables.
+"""Compare a Spark result with expected-result SQL run by DuckDB over the same tables.
 
 Rows are compared as multisets after rounding floating values, so row order and
 the summation order of floating aggregates do not matter."""
@@ -17,7 +17,7 @@ SQL_DIRS = [Path(__file__).resolve().parent.parent / "shelfwise" / "plans",
             Path(__file__).resolve().parent.parent / "shelfwise" / "streaming"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     for d in SQL_DIRS:
         p = d / f"{name}.sql"
         if p.exists():
