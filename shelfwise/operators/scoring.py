@@ -59,6 +59,23 @@ def predict(
     )
 
 
+def top_k_for_vector(
+    right: DataFrame, vector: list[float], k: int, right_key: str, features: str = "features"
+) -> DataFrame:
+    """The ``k`` rows of ``right`` with the highest dot product with one factor
+    vector, ties by key ascending: ``rank, right_key, score``.
+
+    For a single reader the vector is a literal, so scoring is one JVM pass over
+    ``right`` and the order-and-limit keeps k rows per partition before merging
+    them; no block is formed and nothing runs in Python."""
+    literal = F.array(*[F.lit(float(v)).cast("double") for v in vector])
+    scored = right.select(F.col(right_key), dot(features, literal).alias("score"))
+    order = [F.col("score").desc(), F.col(right_key).asc()]
+    top = scored.orderBy(*order).limit(k)
+    # At most k rows remain, so numbering them in one partition is bounded.
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), right_key, "score")
+
+
 def _ranked_block_pairs(k: int, with_exclusions: bool):
     def run(batches):
         for pdf in batches:

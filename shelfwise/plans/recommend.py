@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import display_line
 from shelfwise.operators import reports as R
 from shelfwise.operators.interactions import filter_items_in
-from shelfwise.operators.scoring import flatten, nest, top_k
+from shelfwise.operators.scoring import flatten, nest, top_k, top_k_for_vector
 from shelfwise.operators.validation import valid_ratings
 from shelfwise.plans.prepare import project_interactions
 from shelfwise.session import run_folder
@@ -146,14 +146,20 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalogue lists
 
-def single_reader(factors: DataFrame, reader_id: str) -> DataFrame:
-    """The factor row of one reader as a one-row local table (reader ids are
-    unique, so this brings one row of factors to the driver).  Raises
-    ``NoRecommendations`` when the reader has no factors."""
-    row = factors.where(F.col("user_id") == F.lit(reader_id)).select("user_id", "features").first()
+def reader_vector(factors: DataFrame, reader_id: str) -> list[float]:
+    """The factor vector of one reader (reader ids are unique, so this brings one
+    row of factors to the driver).  Raises ``NoRecommendations`` when the reader
+    has no factors."""
+    row = factors.where(F.col("user_id") == F.lit(reader_id)).select("features").first()
     if row is None:
         raise NoRecommendations(reader_id)
-    return factors.sparkSession.createDataFrame([(row.user_id, row.features)], "user_id string, features array<float>")
+    return list(row.features)
+
+
+def one_reader_top_k(factors: DataFrame, reader_id: str, candidates: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``user_id, rank, isbn, score``: one reader's k best candidates."""
+    ranked = top_k_for_vector(candidates, reader_vector(factors, reader_id), k, "isbn")
+    return ranked.select(F.lit(reader_id).alias("user_id"), "rank", "isbn", "score")
 
 
 def _served_readers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,10 +200,8 @@ def recommend_one_reader(spark: SparkSession, data_dir: str, reader_id: str | No
     factors."""
     served = _served_readers(spark, data_dir)
     rid = reader_id if reader_id is not None else first_reader(served)
-    one = single_reader(served, rid)
-    # The candidates are at most the stored book factors.
-    bound = (1, _t(spark, data_dir, "book_factors").count())
-    titled = titled_top_k(one, _candidate_books(spark, data_dir), _t(spark, data_dir, "books"), k, sizes=bound)
+    ranked = one_reader_top_k(served, rid, _candidate_books(spark, data_dir), k)
+    titled = ranked.join(catalogue_titles(_t(spark, data_dir, "books")), "isbn", "left")
     return titled.select("user_id", "rank", "isbn", "title", "score")
 
 
@@ -250,9 +254,10 @@ def filter_books_in(spark: SparkSession, data_dir: str, reader_id: str | None =
     (from all books with factors); empty when the reader has no factors."""
     readers = _t(spark, data_dir, "reader_factors")
     rid = reader_id if reader_id is not None else most_active_reader(_t(spark, data_dir, "book_ratings"), readers)
-    one = readers.where(F.col("user_id") == F.lit(rid))
-    books = _t(spark, data_dir, "book_factors")
-    picked = top_k(one, books, k, "user_id", "isbn", sizes=(1, books.count())).select("isbn")
+    if readers.where(F.col("user_id") == F.lit(rid)).isEmpty():
+        picked = readers.sparkSession.createDataFrame([], "isbn string")
+    else:
+        picked = one_reader_top_k(readers, rid, _t(spark, data_dir, "book_factors"), k).select("isbn")
     return filter_items_in(project_interactions(spark, data_dir), picked, "item", "isbn")
 
 

@@ -30,7 +30,7 @@ from shelfwise.operators.scoring import predict, top_k
 from shelfwise.operators.split import hash_split
 from shelfwise.plans.evaluation import stored_model_metrics
 from shelfwise.plans.prepare import fitted_dictionaries, ingest_books, ingest_ratings, project_interactions, train_test_split
-from shelfwise.plans.recommend import TOP_K, catalogue_titles, most_active_reader, single_reader
+from shelfwise.plans.recommend import TOP_K, catalogue_titles, most_active_reader, one_reader_top_k
 from shelfwise.session import checkpoint_root, run_folder
 from shelfwise.sources.bundle import BundleError, load_bundle, save_bundle
 from shelfwise.sources.tables import read_table
@@ -239,8 +239,7 @@ def recommend_for_reader(
     bundle, _ = load_or_train(spark, data_dir, path)
     readers = bundle.part("reader_factors")
     rid = reader_id if reader_id is not None else most_active_reader(_t(spark, data_dir, "book_ratings"), readers)
-    one = single_reader(readers, rid)
-    ranked = top_k(one, bundle.part("book_factors"), k, "user_id", "isbn", sizes=(1, bundle.row_counts["book_factors"]))
+    ranked = one_reader_top_k(readers, rid, bundle.part("book_factors"), k)
     titled = ranked.join(catalogue_titles(_t(spark, data_dir, "books")), "isbn", "left")
     return titled.select("user_id", "rank", "isbn", "title", "score")
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfwise.operators import metrics as M
-from shelfwise.operators.scoring import flatten, nest, predict, top_k
+from shelfwise.operators.scoring import flatten, nest, predict, top_k, top_k_for_vector
 
 
 def test_pair_predictions_and_metrics(spark):
@@ -70,3 +70,14 @@ def test_nest_and_flatten_round_trip(spark):
     nested = {r.user_id: [(e.isbn, e.score) for e in r.recommendations] for r in nest(ranked).collect()}
     assert nested == {"u": [("a", 2.0), ("b", 1.5)], "v": [("c", 0.0)]}
     assert sorted(tuple(r) for r in flatten(nest(ranked)).collect()) == sorted(tuple(r) for r in ranked.collect())
+
+
+def test_top_k_for_one_vector_matches_brute_force(spark):
+
+    rng = np.random.default_rng(5)
+    right = {f"b{j:03d}": rng.integers(0, 3, size=3) / 2 for j in range(60)}
+    rdf = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in right.items()], "isbn string, features array<float>")
+    for x in (np.array([0.5, 1.0, 0.0]), np.zeros(3)):
+        got = [(r.rank, r.isbn, r.score) for r in top_k_for_vector(rdf, list(x), 7, "isbn").collect()]
+        want = brute_top_k({"r": x}, right, 7)["r"]
+        assert got == [(i + 1, isbn, score) for i, (isbn, score) in enumerate(want)]
