@@ -73,7 +73,6 @@ def test_nest_and_flatten_round_trip(spark):
 
 
 def test_top_k_for_one_vector_matches_brute_force(spark):
-
     rng = np.random.default_rng(5)
     right = {f"b{j:03d}": rng.integers(0, 3, size=3) / 2 for j in range(60)}
     rdf = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in right.items()], "isbn string, features array<float>")
