@@ -129,6 +129,26 @@ def approx_topk_all_readers(spark: SparkSession, data_dir: str, k: int = TOP_K)
     return topk_all_readers(spark, data_dir, k)
 
 
+def unit_factors(factors: DataFrame, key: str, features: str = "features") -> DataFrame:
+    """Factors scaled to unit length (``key, features`` as doubles); rows whose
+    factors are all zero have no direction and are left out."""
+    norm = F.sqrt(F.aggregate(F.col(features), F.lit(0.0), lambda acc, v: acc + v.cast("double") * v.cast("double")))
+    scaled = factors.select(F.col(key), F.col(features), norm.alias("_norm")).where(F.col("_norm") > 0)
+    return scaled.select(F.col(key), F.transform(features, lambda v: v.cast("double") / F.col("_norm")).alias(features))
+
+
+def similar_books(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """For every book with factors, the k other books whose factors point most
+    the same way (cosine similarity), ties by isbn: ``isbn, rank,
+    similar_isbn, score``.  The exact blocked scorer runs on unit vectors with
+    each book's pair with itself excluded."""
+    unit = unit_factors(_t(spark, data_dir, "book_factors"), "isbn")
+    others = unit.select(F.col("isbn").alias("similar_isbn"), "features")
+    itself = unit.select("isbn", F.col("isbn").alias("similar_isbn"))
+    ranked = top_k(unit, others, k, "isbn", "similar_isbn", exclude=itself)
+    return ranked.select("isbn", "rank", "similar_isbn", "score")
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the model's book set the per-reader lists reach."""
     readers = _t(spark, data_dir, "reader_factors")

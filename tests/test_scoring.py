@@ -80,3 +80,27 @@ def test_top_k_for_one_vector_matches_brute_force(spark):
         got = [(r.rank, r.isbn, r.score) for r in top_k_for_vector(rdf, list(x), 7, "isbn").collect()]
         want = brute_top_k({"r": x}, right, 7)["r"]
         assert got == [(i + 1, isbn, score) for i, (isbn, score) in enumerate(want)]
+
+
+def test_similar_books_match_brute_force(spark, scratch):
+    from shelfwise.plans.recommend import similar_books
+
+    rng = np.random.default_rng(9)
+    vectors = {f"b{j:02d}": rng.integers(0, 4, size=3) / 4 for j in range(30)}
+    vectors["zero"] = np.zeros(3)  # no direction: never listed, never a neighbour
+    vectors["twin"] = vectors["b00"] * 2  # same direction as b00
+    rows = [(k, [float(x) for x in v]) for k, v in vectors.items()]
+    spark.createDataFrame(rows, "isbn string, features array<float>").write.parquet(scratch + "/book_factors.parquet")
+    got = {}
+    for r in similar_books(spark, scratch, k=5).collect():
+        got.setdefault(r.isbn, []).append((r.rank, r.similar_isbn, round(r.score, 9)))
+    unit = {k: v / np.linalg.norm(v) for k, v in vectors.items() if np.linalg.norm(v) > 0}
+    for isbn, x in unit.items():
+        cands = sorted((-round(float(x @ y), 9), other) for other, y in unit.items() if other != isbn)[:5]
+        mine = sorted(got[isbn])
+        # Cosines equal to nine places may differ in the last bits, so compare
+        # the score sequence and check each returned neighbour's own score.
+        assert [s for _, _, s in mine] == [-s for s, _ in cands]
+        assert all(round(float(x @ unit[other]), 9) == s for _, other, s in mine)
+        assert [r for r, _, _ in mine] == [1, 2, 3, 4, 5] and isbn not in {o for _, o, _ in mine}
+    assert "zero" not in got
