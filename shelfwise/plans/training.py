@@ -84,9 +84,10 @@ def train_model(spark: SparkSession, data_dir: str, params: dict | None = None,
     # The busiest reader and book (code 0 of each dictionary) bound the rows any
     # one entity brings to a training task; the reader frequencies sum to the
     # number of interaction rows, which sizes the factor blocks.
-    sizes = dictionaries["user"].agg(F.sum("frequency"), F.max("frequency")).first()
-    busiest_book = dictionaries["item"].agg(F.max("frequency")).first()[0] or 0
-    n_rows, largest = int(sizes[0] or 0), max(int(sizes[1] or 0), int(busiest_book))
+    readers = dictionaries["user"].select(F.col("frequency").alias("_rows"), F.col("frequency").alias("_top"))
+    books = dictionaries["item"].select(F.lit(0).cast("long").alias("_rows"), F.col("frequency").alias("_top"))
+    sizes = readers.unionByName(books).agg(F.sum("_rows"), F.max("_top")).first()
+    n_rows, largest = int(sizes[0] or 0), int(sizes[1] or 0)
     users, items = fit_als(
         train,
         "user_code",
