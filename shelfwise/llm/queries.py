@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language_id, mixing, packing, sharding
+from shelfwise.llm import language_id, minhash, mixing, packing, recompression, sharding, suffix_repeats
 from shelfwise.llm.rows import documents
 
 SHARDS = 24
@@ -33,3 +33,20 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A mix of all sources weighing 5, 2, 1 in turn, none over three times its size."""
     return mixing.mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", F.col("target"), "taken", "source")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprints of every document and of an edited copy of it."""
+    return minhash.fingerprint_documents(documents(spark, folder))
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur again."""
+    rows = suffix_repeats.remove_repeated_strings(documents(spark, folder).select("doc_id", "text"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def remove_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur again."""
+    rows = recompression.remove_repeated_passages(documents(spark, folder).select("doc_id", "text"))
+    return rows.select("doc_id", "n_words", "n_removed", "kept_sha256")
