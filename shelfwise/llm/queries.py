@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language_id, minhash, mixing, packing, recompression, sharding, suffix_repeats
+from shelfwise.llm import language_id, minhash, mixing, ngram_lm, packing, posting_lists, recompression, sharding, suffix_repeats
 from shelfwise.llm.rows import documents
 
 SHARDS = 24
@@ -50,3 +50,17 @@ def remove_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur again."""
     rows = recompression.remove_repeated_passages(documents(spark, folder).select("doc_id", "text"))
     return rows.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a model of four fifths of them."""
+    docs = documents(spark, folder)
+    held_out = F.coalesce(language_id.fold(F.col("doc_id")) == 1, F.lit(False))
+    rows = ngram_lm.score_documents(docs, docs.where(~held_out))
+    return rows.withColumn("held_out", held_out)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    table = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    return posting_lists.nearest(table, F.col("vec_id") % 50 == 0)
