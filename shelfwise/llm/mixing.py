@@ -12,7 +12,7 @@ Null texts have size 0.  A null source is a source of its own, last in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.rows import running, written
@@ -20,6 +20,10 @@ from shelfwise.llm.rows import running, written
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: float) -> DataFrame:
     """Target size of each source, from rows (source, source_size).
 
@@ -45,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: flo
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3, seed: int = 42) -> DataFrame:
     """How much of each document the mix takes.
 
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
+    Returns ``doc_id``, ``_draw`` (a key of id and text), ``source``, ``size`` (words), ``source_size``, ``target``,
     ``repeats`` (whole copies) and ``taken`` (``repeats`` times ``size``).  Every
     source's taken words differ from its target by at most half a document.
     Repeated rows are separate documents; a rerun gives the same answer."""
@@ -54,7 +58,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id", "text").alias("_draw"),
+            _draw(seed).alias("_draw"),
         ),
         "mix_sizes",
     )
@@ -67,5 +71,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     rest = F.col("target") - whole * F.col("source_size")
     once_more = (F.col("_before") + F.col("size") / 2 <= rest).cast("long")
     return rows.withColumn("repeats", F.least(whole + once_more, F.lit(max_epochs))).select(
-        "doc_id", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken")
+        "doc_id", "_draw", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken")
     )
+
+
+def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3, seed: int = 42) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as ``mix_sources`` says."""
+    taken = mix_sources(docs, weights, max_epochs, seed).groupBy(F.col("_draw").alias("_key")).agg(F.sum("repeats").alias("_repeats"))
+    rows = docs.withColumn("_draw", _draw(seed)).join(taken.where("_repeats > 0"), F.col("_draw") == F.col("_key"))
+    one = F.row_number().over(Window.partitionBy("_draw").orderBy("_key"))  # repeated rows were added up
+    rows = rows.withColumn("_one", one).where("_one = 1")
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(*docs.columns)

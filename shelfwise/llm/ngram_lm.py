@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,17 +50,6 @@ def pairs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return ta.mix(words[at - 1] * np.uint64(0xA0761D6478BD642F) + words[at]), at
 
 
-def _squeeze(values: np.ndarray) -> bytes:
-    """Sorted keys take a few bytes each as compressed differences, byte by byte."""
-    steps = np.diff(values, prepend=np.uint64(0))
-    return zstandard.ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
-
-
-def _expand(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
-
-
 def count_items(docs: DataFrame) -> DataFrame:
     """Counts of all words and of pairs that occur more than once: (pair, key, n).
 
@@ -78,7 +66,7 @@ def count_items(docs: DataFrame) -> DataFrame:
                 keys, counts = np.unique(np.concatenate(parts), return_counts=True)
                 at = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
                 rows += [
-                    (k, pair, _squeeze(keys[a:b]), _squeeze(np.cumsum(counts[a:b]).astype(np.uint64)))
+                    (k, pair, ta.squeeze_keys(keys[a:b]), ta.squeeze_keys(np.cumsum(counts[a:b]).astype(np.uint64)))
                     for k, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist()))
                     if a < b
                 ]
@@ -118,7 +106,7 @@ def count_items(docs: DataFrame) -> DataFrame:
                     if held:
                         yield total()
                     now, held = kind[:2], []
-                held.append((_expand(kind[2]), np.diff(_expand(kind[3]), prepend=np.uint64(0))))
+                held.append((ta.expand_keys(kind[2]), np.diff(ta.expand_keys(kind[3]), prepend=np.uint64(0))))
         if held:
             yield total()
 

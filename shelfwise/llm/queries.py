@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language_id, minhash, mixing, ngram_lm, packing, posting_lists, recompression, sharding, suffix_repeats
+from shelfwise.llm import jaccard_join, language_id, minhash, mixing, ngram_lm, packing, posting_lists, recompression, sharding, suffix_repeats
 from shelfwise.llm.rows import documents
 
 SHARDS = 24
@@ -64,3 +64,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     table = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
     return posting_lists.nearest(table, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard_join.near_duplicates(documents(spark, folder))

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 CHUNK_BYTES = 1 << 20
 
@@ -131,3 +132,15 @@ def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the ranges ``[start, start + length)``, one range after another."""
     before = np.cumsum(lengths) - lengths
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
+
+
+def squeeze_keys(values: np.ndarray) -> bytes:
+    """Sorted keys take a few bytes each as compressed differences, byte by byte."""
+    steps = np.diff(values, prepend=np.uint64(0))
+    return zstandard.ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def expand_keys(packed: bytes) -> np.ndarray:
+    """The keys that ``squeeze_keys`` packed."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
