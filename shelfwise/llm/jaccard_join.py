@@ -29,7 +29,7 @@ from shelfwise.llm.components import components
 from shelfwise.llm.rows import written
 
 SHINGLE = 5
-HELD = 1 << 21
+HELD = 1 << 20
 KEPT_DISTANCES = 16
 
 
@@ -147,10 +147,14 @@ def alike(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.
 
 
 def join_family(hashes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
-    """Group number of each set of a family, by links of the pivots in turn."""
-    names, shingle = np.unique(hashes, return_inverse=True)
+    """Group number of each set of a family, by links of the pivots in turn.
+
+    A pivot is compared with the sets that hold one of its rarest shingles in the
+    family and whose distances to earlier pivots, where known, allow a link."""
+    shingle, often = np.unique(hashes, return_inverse=True, return_counts=True)[1:]
     size, group = np.diff(first), np.arange(len(first) - 1)
-    turned, marked = np.zeros(len(size), bool), np.zeros(len(names), bool)
+    holders, place = ta.owners(first)[np.argsort(shingle, kind="stable")], np.cumsum(often) - often
+    turned, marked = np.zeros(len(size), bool), np.zeros(len(often), bool)
     reach = 1 - percent / 100 + 1e-9
     distances: list[np.ndarray] = []
     while True:
@@ -159,21 +163,23 @@ def join_family(hashes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarr
             return group
         pivot = waiting[0]
         turned[pivot] = True
-        near = np.ones(len(size), bool) if len(distances) < KEPT_DISTANCES else group != group[pivot]
-        if len(distances) == KEPT_DISTANCES:
-            for known in distances:
-                near &= np.abs(known - known[pivot]) <= reach
-        near = np.flatnonzero(near)
+        own = shingle[first[pivot] : first[pivot + 1]]
+        rare = own[np.argsort(often[own], kind="stable")[: len(own) - shared_at_least(len(own), percent) + 1]]
+        near = np.unique(holders[ta.expand(place[rare], often[rare])])
+        near = near[group[near] != group[pivot]]
+        for known in distances:
+            near = near[~(np.abs(known[near] - known[pivot]) > reach)]
         if not len(near):
             continue
-        own = shingle[first[pivot] : first[pivot + 1]]
         marked[own] = True
         shared = np.add.reduceat(marked[shingle[ta.expand(first[near], size[near])]], np.cumsum(size[near]) - size[near], dtype=np.int64)
         marked[own] = False
         if len(distances) < KEPT_DISTANCES:
-            distances.append(1 - shared / (size + size[pivot] - shared))
+            distances.append(np.full(len(size), np.nan))
+            distances[-1][near] = 1 - shared / (size[near] + size[pivot] - shared)
+            distances[-1][pivot] = 0
         linked = near[alike(shared, size[near], size[pivot], percent)]
-        group[np.isin(group, np.append(group[linked], group[pivot]))] = group[pivot]
+        group[np.isin(group, group[linked])] = group[pivot]
 
 
 LINKS = "a long, b long"
@@ -276,7 +282,8 @@ def linked_groups(docs: DataFrame, percent: int) -> DataFrame:
     members = families(pivot_regions(docs, percent), sets.select("set", "size"), percent)
     members = written(members.join(sets, "set"), "family_members")
     large = members.groupBy("family").agg(F.sum("size").alias("all")).where(F.col("all") > MOST_SHINGLES).select("family")
-    rows = written(repeats.packed(docs.select("doc_id", "text")).select("_key", "_body").join(members, "_key").select("family", "set", "_body"), "families")
+    # The same kind of join at every size: texts meet their family where their key goes.
+    rows = written(repeats.packed(docs.select("doc_id", "text")).select("_key", "_body").join(members.hint("merge"), "_key").select("family", "set", "_body"), "families")
     links = join_small(rows.join(large, "family", "left_anti"), percent)
     if not large.isEmpty():
         links = links.union(join_large(rows.join(large, "family", "left_semi"), percent))
