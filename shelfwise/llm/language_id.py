@@ -22,6 +22,7 @@ from shelfwise.llm.rows import wider
 BUCKETS = 1 << 16
 BLOCK = 1 << 12
 ORDERS = (1, 2, 3, 4)
+CHUNK_BYTES = 1 << 17
 UNKNOWN = "und"
 
 
@@ -55,7 +56,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     docs: dict[str, int] = {}
     for batch in batches:
-        for part in ta.text_chunks(batch):
+        for part in ta.text_chunks(batch, limit=CHUNK_BYTES):
             grams, first = _ngrams(part)
             names, which = np.unique(np.array(part.column("lang").to_pylist(), object).astype(str), return_inverse=True)
             owner = np.repeat(which, np.diff(first))
@@ -131,7 +132,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in ta.text_chunks(batch):
+            for part in ta.text_chunks(batch, limit=CHUNK_BYTES):
                 names, scores = score(shared.value, part)
                 fields = [*part.schema, pa.field("lang_pred", pa.string()), pa.field("lang_score", pa.float64())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores)], schema=pa.schema(fields))

@@ -30,7 +30,7 @@ END = np.uint64(0x5DEECE66D1CE4E5B)  # the token after a text's last word
 PROBES = 4
 BITS_PER_ITEM = 10
 SEGMENTS = 256
-HELD = 1 << 22
+HELD = 1 << 21
 
 
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

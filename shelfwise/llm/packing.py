@@ -10,6 +10,7 @@ their place by their rank among the pieces of the same length.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -115,24 +116,66 @@ class Plan:
         return (table[0] << 44) + table[1], *table[1:]
 
 
+#: How the lower-casing word vocabularies split text before merging characters.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LETTER, DIGIT, SIGN, OTHER = 1, 2, 3, 4
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[33:127] = SIGN
+KINDS[[*range(65, 91), *range(97, 123), 0xC3, *range(0x80, 0xC0)]] = LETTER  # 0xC3 begins accented Latin letters
+KINDS[48:58] = DIGIT
+KINDS[[ord("'"), ord("<")]] = OTHER  # may begin an ending or a special token
+
+
+def split_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut words at the places where SPLIT always does, so fewer differ.
+
+    Returns starts, ends and whether the part is plain: letters of one case or
+    another, one digit, or signs.  Words with characters that need the full
+    pattern stay whole."""
+    kinds = KINDS[data]
+    kinds[:-1][(data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))] = OTHER  # the signs for times and divided
+    odd = np.append(0, np.cumsum(kinds == OTHER))
+    plain = odd[ends] == odd[starts]
+    turns = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)) + 1
+    word = np.searchsorted(starts, turns, "right") - 1
+    turns = turns[(word >= 0) & (turns < ends[word]) & (turns > starts[word]) & plain[word]]
+    cut = np.sort(np.concatenate([starts, turns]))
+    word = np.searchsorted(starts, cut, "right") - 1
+    return cut, np.minimum(np.append(cut[1:], len(data)), ends[word]), plain[word]
+
+
 class WordTokenizer:
     """Token ids of whole texts from a tokenizer file, word by word.
 
     The vocabularies meant here never join characters across white space, so
     each distinct word is encoded once and remembered (up to ``limit`` words)."""
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
-        from tokenizers import Tokenizer
+    def __init__(self, definition: str, limit: int = 300_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
+        self.splits = json.dumps(SPLIT)[1:-1] in definition and '"Lowercase"' in definition
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def _forget(self) -> None:
         self.keys, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids, self.size = np.zeros(1 << 16, np.uint32), 0
 
-    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], plain: list[bool]) -> list[list[int]]:
+        """Plain parts are merged directly; the others take the tokenizer's full way."""
+        merge = self.tokenizer.model.tokenize
+        out = [None] * len(texts)
+        for k, (text, direct) in enumerate(zip(texts, plain)):
+            if direct:
+                text = text.lower()
+                out[k] = [t.id for t in merge(text if text.isascii() else self.bytes.pre_tokenize_str(text)[0][0])]
+        rest = [k for k, ids in enumerate(out) if ids is None]
+        for k, found in zip(rest, self.tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)):
+            out[k] = found.ids
+        return out
+
+    def _learn(self, keys: np.ndarray, found: list[list[int]]) -> None:
         count = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(count.sum()))
         if self.size + len(flat) > len(self.ids):
@@ -148,14 +191,21 @@ class WordTokenizer:
         """All ids end to end, and each text's first id."""
         data, bounds = ta.utf8(texts)
         starts, ends, first = ta.words(data, bounds)
-        keys, where, which = np.unique(ta.word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = ta.word_hashes(data, starts, ends)
+        plain = np.zeros(len(starts), bool)
+        if self.splits and len(starts):
+            starts, ends, plain = split_words(data, starts, ends)
+            first = np.searchsorted(starts, bounds)
+            hashes = np.where(plain, ta.word_hashes(data, starts, ends, lower=True), ~ta.word_hashes(data, starts, ends))
+        keys, where, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.keys) > self.limit:
             self._forget()
         at = np.searchsorted(self.keys, keys)
         new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys) if len(self.keys) else np.arange(len(keys))
         if len(new):
-            raw = data.tobytes()
-            self._learn(keys[new], [raw[starts[i] : ends[i]].decode("utf-8", "replace") for i in where[new]])
+            raw, some = data.tobytes(), where[new]
+            parts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+            self._learn(keys[new], self._encode(parts, plain[some].tolist()))
             at = np.searchsorted(self.keys, keys)
         counts = self.count[at][which]
         ids = self.ids[ta.expand(self.begin[at][which], counts)]

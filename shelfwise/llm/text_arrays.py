@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19  # arrays over a chunk take some 50 times as much memory
 
 _BASE = 0x9E3779B97F4A7C15 | 3
 _rng = np.random.Generator(np.random.PCG64(20240229))
