@@ -5,10 +5,8 @@ frequency descending, ties by label ascending in code-point order (so ``'10'``
 precedes ``'9'``).  Unlike an in-memory string indexer, the labels never travel
 to the driver, so a dictionary may hold billions of labels.
 
-Dense codes need a global order.  The distinct labels are counted first; up
-to ``SMALL_DICTIONARY`` labels (a measured bound, like a broadcast threshold)
-are numbered by one sorted window in a single task.  Beyond it no task sees
-all labels: the labels are range-partitioned on the code order and sorted
+Dense codes need a global order, but no task sees all labels.  The distinct
+labels are counted, range-partitioned on the code order and sorted
 within each partition; each row takes its position inside its partition, the
 partition sizes (one small row per partition) give running offsets, and the
 code is offset + position.  Range boundaries are sampled, so the partitioned
@@ -23,7 +21,6 @@ from pyspark.sql import functions as F
 from shelfwise.session import ensure_checkpoint_dir, shuffle_partitions
 
 _POSITION_BITS = 33  # monotonically_increasing_id = partition index << 33 | position
-SMALL_DICTIONARY = 2_000_000
 
 
 def dense_codes(
@@ -31,19 +28,10 @@ def dense_codes(
     order: list[Column],
     code: str = "code",
     partitions: int | None = None,
-    small_limit: int = SMALL_DICTIONARY,
 ) -> DataFrame:
     """Add ``code``: the 0-based position of each row in ``order``, which must be
-    a total order over the rows (for example frequency, then a unique label)."""
-    df = df.persist()
-    if df.count() <= small_limit:
-        # Measured small: one task sorts at most ``small_limit`` rows.
-        numbered = df.withColumn(code, (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
-        return numbered.persist()
-    return _range_codes(df, order, code, partitions)
-
-
-def _range_codes(df: DataFrame, order: list[Column], code: str, partitions: int | None) -> DataFrame:
+    a total order over the rows (for example frequency, then a unique label).  Codes
+    are longs; no task sees all rows."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
@@ -68,7 +56,7 @@ def _range_codes(df: DataFrame, order: list[Column], code: str, partitions: int
     ).select("_part", "_offset")
     return (
         placed.join(F.broadcast(offsets), "_part")
-        .withColumn(code, (F.col("_offset") + F.col("_pos")).cast("int"))
+        .withColumn(code, F.col("_offset") + F.col("_pos"))
         .drop("_id", "_part", "_pos", "_offset")
     )
 
@@ -86,7 +74,7 @@ def fit_dictionary(rows: DataFrame, column: str, partitions: int | None = None)
     """Dictionary of ``column``: ``(label, frequency, code)``."""
     freq = label_frequencies(rows, column)
     coded = dense_codes(freq, [F.col("frequency").desc(), F.col("label").asc()], "code", partitions)
-    return coded.select("label", "frequency", "code")
+    return coded.select("label", "frequency", F.col("code").cast("int").alias("code"))
 
 
 def fit_dictionaries(rows: DataFrame, columns: list[str], partitions: int | None = None) -> dict[str, DataFrame]:

@@ -20,9 +20,7 @@ Two ways to train:
   25 x 25 matrix per task, not one task holding its rows.  Only the final
   25-dimensional non-negative solve runs in Python, batched through Arrow.
 
-``fit_als`` picks MLlib when the largest entity is measured (from the
-dictionary frequencies) to be below ``hot_row_limit`` rows, and the
-normal-equation path otherwise.
+``fit_als`` takes the method as an argument; the size of the data never decides.
 
 ``solve_side`` is also the fold-in operator: given stored book factors it gives
 factors to readers without retraining the model.
@@ -45,7 +43,6 @@ RANK = 25
 MAX_ITER = 5
 REG_PARAM = 0.09
 SEED = 42
-HOT_ROW_LIMIT = 5_000_000
 
 
 def nnls_normal(a: np.ndarray, b: np.ndarray, max_iter: int | None = None) -> np.ndarray:
@@ -80,6 +77,8 @@ def nnls_normal(a: np.ndarray, b: np.ndarray, max_iter: int | None = None) -> np
             free &= x > tol
             x[~free] = 0.0
         grad = b - a @ x
+    else:
+        raise ArithmeticError(f"the non-negative solve did not converge in {limit} rounds")
     return x
 
 
@@ -219,19 +218,14 @@ def fit_als(
     max_iter: int = MAX_ITER,
     reg: float = REG_PARAM,
     seed: int = SEED,
-    method: str = "auto",
-    largest_group: int | None = None,
-    hot_row_limit: int = HOT_ROW_LIMIT,
+    method: str = "mllib",
     blocks: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Train factors with ``method`` 'mllib', 'normal_equations' or 'auto'.
-
-    With 'auto', ``largest_group`` (the most rows any user or item has, known
-    from the dictionaries) decides: MLlib below ``hot_row_limit``, the
-    skew-safe normal-equation path above.  ``user`` and ``item`` must be integer
-    codes for MLlib."""
-    if method == "auto":
-        method = "mllib" if (largest_group is not None and largest_group <= hot_row_limit) else "normal_equations"
+    """Train factors with ``method`` 'mllib' or 'normal_equations'.
+
+    MLlib holds one user's or item's ratings in one task; the normal equations
+    spread them.  The caller chooses; the size of the data never does.  ``user``
+    and ``item`` must be integer codes for MLlib."""
     if method == "mllib":
         return fit_als_mllib(rows, user, item, label, rank, max_iter, reg, seed, blocks)
     if method == "normal_equations":

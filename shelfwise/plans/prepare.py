@@ -120,7 +120,7 @@ def ingest_ratings(spark: SparkSession, data_dir: str, output: str | None = None
     checked = validate_ratings(read_table(spark, data_dir, "book_ratings", declared=True))
     kind = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     checked.withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind").parquet(out)
-    return spark.read.schema(_CHECKED_RATINGS).parquet(f"{out}/kind=clean", f"{out}/kind=quarantine")
+    return spark.read.schema(f"{_CHECKED_RATINGS}, kind string").parquet(out).drop("kind")
 
 
 _CHECKED_RATINGS = "user_id string, isbn string, book_rating string, rating int, problem string"

@@ -69,7 +69,7 @@ def _labelled(rows: DataFrame, label: str, rating_dictionary: DataFrame) -> Data
     raise ValueError(f"unknown label mode {label!r}")
 
 
-def train_model(spark: SparkSession, data_dir: str, params: dict | None = None, method: str = "auto") -> TrainedModel:
+def train_model(spark: SparkSession, data_dir: str, params: dict | None = None, method: str = "mllib") -> TrainedModel:
     """Fit dictionaries, split, and train factors on the training rows.
 
     The joined interaction rows feed the dictionaries, the split and the
@@ -81,13 +81,9 @@ def train_model(spark: SparkSession, data_dir: str, params: dict | None = None,
     split = hash_split(drop_invalid_labels(rows), seed=p["split_seed"], train_share=p["train_share"])
     split_rows = _labelled(split, p["label"], dictionaries["rating"])
     train = dicts.encode(split_rows.where(F.col("split") == "train"), {"user": dictionaries["user"], "item": dictionaries["item"]})
-    # The busiest reader and book (code 0 of each dictionary) bound the rows any
-    # one entity brings to a training task; the reader frequencies sum to the
-    # number of interaction rows, which sizes the factor blocks.
-    readers = dictionaries["user"].select(F.col("frequency").alias("_rows"), F.col("frequency").alias("_top"))
-    books = dictionaries["item"].select(F.lit(0).cast("long").alias("_rows"), F.col("frequency").alias("_top"))
-    sizes = readers.unionByName(books).agg(F.sum("_rows"), F.max("_top")).first()
-    n_rows, largest = int(sizes[0] or 0), int(sizes[1] or 0)
+    # The reader frequencies sum to the number of interaction rows, which sizes
+    # the factor blocks.
+    n_rows = int(dictionaries["user"].agg(F.sum("frequency")).first()[0] or 0)
     users, items = fit_als(
         train,
         "user_code",
@@ -98,19 +94,17 @@ def train_model(spark: SparkSession, data_dir: str, params: dict | None = None,
         reg=p["reg_param"],
         seed=p["seed"],
         method=method,
-        largest_group=largest,
-        blocks=factor_blocks(spark, n_rows),
+        blocks=factor_blocks(n_rows),
     )
     reader_factors = dicts.decode(users, dictionaries["user"], "user_code", "user_id").select("user_id", "features")
     book_factors = dicts.decode(items, dictionaries["item"], "item_code", "isbn").select("isbn", "features")
     return TrainedModel(reader_factors, book_factors, dictionaries, p, split_rows)
 
 
-def factor_blocks(spark: SparkSession, n_rows: int, rows_per_block: int = 100_000) -> int:
+def factor_blocks(n_rows: int, rows_per_block: int = 100_000) -> int:
     """Blocks per side for training: about ``rows_per_block`` ratings per block,
-    at least 2 and at most four per core of the cluster."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(2, min(4 * cores, -(-n_rows // rows_per_block)))
+    at least 2."""
+    return max(2, -(-n_rows // rows_per_block))
 
 
 def as_kind_rows(reader_factors: DataFrame, book_factors: DataFrame) -> DataFrame:
@@ -120,13 +114,13 @@ def as_kind_rows(reader_factors: DataFrame, book_factors: DataFrame) -> DataFram
     )
 
 
-def als_fit(spark: SparkSession, data_dir: str, method: str = "auto") -> DataFrame:
+def als_fit(spark: SparkSession, data_dir: str, method: str = "mllib") -> DataFrame:
     """Factors trained on the rating values of the training rows."""
     m = train_model(spark, data_dir, method=method)
     return as_kind_rows(m.reader_factors, m.book_factors)
 
 
-def als_fit_rating_codes(spark: SparkSession, data_dir: str, method: str = "auto") -> DataFrame:
+def als_fit_rating_codes(spark: SparkSession, data_dir: str, method: str = "mllib") -> DataFrame:
     """Factors trained on rating-label codes (the commonest rating text is 0)."""
     m = train_model(spark, data_dir, params={"label": "rating_code"}, method=method)
     return as_kind_rows(m.reader_factors, m.book_factors)
@@ -160,7 +154,7 @@ def store_model(spark: SparkSession, model: TrainedModel, metrics: DataFrame, pa
     return save_bundle(spark, path, parts, params=model.params, overwrite=overwrite, fingerprint=fingerprint)
 
 
-def train_evaluate_report(spark: SparkSession, data_dir: str, bundle_path: str | None = None, method: str = "auto") -> DataFrame:
+def train_evaluate_report(spark: SparkSession, data_dir: str, bundle_path: str | None = None, method: str = "mllib") -> DataFrame:
     """Train on the training share, score the held-out rows and report
     n_test, n_scored, rmse, accuracy and one_minus_rmse.  The metrics are stored
     in the model bundle with the factors, dictionaries and parameters."""
@@ -178,7 +172,7 @@ def data_fingerprint(spark: SparkSession, data_dir: str, tables=("books", "reade
     parts = []
     for name in tables:
         df = _t(spark, data_dir, name)
-        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)"))).first()
         parts.append(f"{name}:{row[0]}:{row[1]}")
     return "|".join(parts)
 
@@ -189,13 +183,13 @@ def _fingerprint(spark: SparkSession, data_dir: str, params: dict) -> str:
 
 
 def session_model_path(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Bundle folder of one job in one Spark application on one data folder: a
-    second call of the job in the same application reuses the bundle."""
+    """Bundle folder of one job on one data folder: a later call of the job, in
+    this Spark application or another, reuses the bundle."""
     key = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/shelfwise/models/{spark.sparkContext.applicationId}/{job}/{key}"
+    return f"{checkpoint_root(spark)}/shelfwise/models/{job}/{key}"
 
 
-def load_or_train(spark: SparkSession, data_dir: str, path: str, params: dict | None = None, method: str = "auto"):
+def load_or_train(spark: SparkSession, data_dir: str, path: str, params: dict | None = None, method: str = "mllib"):
     """Reuse the bundle at ``path`` when it is complete and was made from the same
     data and settings; otherwise train, evaluate and store a new version.
     Returns ``(bundle, trained)``."""

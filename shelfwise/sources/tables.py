@@ -58,12 +58,6 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-# Fact tables: the ones whose rows carry the per-row work (parsing, hashing,
-# joins).  Dimensions and factor tables are joined, broadcast or grouped as
-# they are.
-FACT_TABLES = frozenset({"book_ratings", "rating_events"})
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -72,19 +66,7 @@ def read_table(spark: SparkSession, folder: str, name: str, declared: bool = Fal
     """Read table ``name`` from ``folder``.  Column pruning and filters reach the
     Parquet scan through Catalyst, so callers just select what they need.
 
-    A Parquet row group is the smallest unit a scan can split, so a table
-    stored as a few large row groups scans in a few tasks however many cores
-    there are.  When a fact table's scan has fewer partitions than the cluster
-    has cores, its rows are spread round-robin so that the per-row work after
-    it (hashing, parsing, joins) uses every core; a large table already scans
-    in many partitions and is left alone.
-
     With ``declared`` the table is read against its declared schema instead of
     the schema stored in the files."""
     reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
-    df = reader.parquet(table_path(folder, name))
-    if name in FACT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(folder, name))

@@ -70,13 +70,12 @@ def test_dictionaries_follow_frequency_then_code_point_order(tables):
     assert {r.label: r.code for r in together["item"].collect()} == items
 
 
-@pytest.mark.parametrize("small_limit", [0, 10_000_000])
-def test_dense_codes_match_a_sort(spark, small_limit):
+def test_dense_codes_match_a_sort(spark):
     rng = random.Random(7)
     labels = {f"k{rng.randrange(10**6)}" for _ in range(3000)} | {"10", "9", "", " 9", "é", "名"}
     data = [(lab, rng.choice([1, 1, 1, 2, 3, 50])) for lab in labels]
     df = spark.createDataFrame(data, "label string, frequency long")
-    coded = D.dense_codes(df, [F.col("frequency").desc(), F.col("label").asc()], partitions=7, small_limit=small_limit)
+    coded = D.dense_codes(df, [F.col("frequency").desc(), F.col("label").asc()], partitions=7)
     got = {r.label: r.code for r in coded.collect()}
     ordered = sorted(data, key=lambda t: (-t[1], t[0].encode("utf-8")))
     assert got == {lab: i for i, (lab, _) in enumerate(ordered)}

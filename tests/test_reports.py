@@ -4,6 +4,7 @@ odd values, compared with plain-Python brute force."""
 import datetime as dt
 import math
 
+from shelfwise.plans import prepare
 from shelfwise.operators import reports as R
 from shelfwise.operators import sketches as S
 from shelfwise.operators.validation import valid_ratings, validate_books, validate_ratings
@@ -114,3 +115,10 @@ def test_merge_feed_into_snapshot_is_idempotent(spark):
     assert got == {("1", "a"): (2, True), ("2", "c"): (1, True), ("3", "d"): (7, False)}
     twice = merge_ratings(once.select("user_id", "isbn", "rating"), gov)
     assert {(r.user_id, r.isbn): (r.rating, r.from_feed) for r in twice.collect()} == got
+
+
+def test_ingest_without_bad_rows(spark, scratch):
+    spark.createDataFrame([("1", "0001", "5"), ("2", "0001", "0")], "user_id string, isbn string, book_rating string").write.parquet(f"{scratch}/book_ratings.parquet")
+    found = prepare.ingest_ratings(spark, scratch)
+    assert found.columns == ["user_id", "isbn", "book_rating", "rating", "problem"]
+    assert sorted((r.user_id, r.rating, r.problem) for r in found.collect()) == [("1", 5, None), ("2", 0, None)]

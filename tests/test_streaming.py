@@ -108,3 +108,18 @@ def test_fold_in_new_readers(spark, scratch):
     got = {r.user_id: [round(v, 5) for v in r.features] for r in out.collect()}
     # u1 rates b1 = 7 and b2 = 10 (n = 2): x = r / (1 + 0.18) per axis.
     assert got == {"u1": [round(7 / 1.18, 5), round(10 / 1.18, 5)], "u4": [round(2 / 1.09, 5), 0.0]}
+
+
+def test_a_folder_of_part_files_streams_like_one_file(spark, scratch):
+    rows = spark.createDataFrame(_events(), SCHEMA)
+    rows.repartition(3).write.parquet(f"{scratch}/folder/rating_events.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch}/staging")
+    os.makedirs(f"{scratch}/file")
+    (part,) = Path(f"{scratch}/staging").glob("*.parquet")
+    shutil.copy(part, f"{scratch}/file/rating_events.parquet")
+    results = []
+    for kind in ("folder", "file"):
+        query = feed.feed_stream(spark, f"{scratch}/{kind}").writeStream.format("memory").queryName(f"feed_{kind}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        results.append(sorted(r.event_id for r in spark.table(f"feed_{kind}").collect()))
+    assert results[0] == results[1] == sorted(e[0] for e in _events())
