@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,12 +22,6 @@ def wider(schema: T.StructType, **fields: str) -> T.StructType:
     return T.StructType([*schema.fields, *[T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in fields.items()]])
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, or a fresh one when ``df`` already has such a column."""
-    taken = {c.lower() for c in df.columns}
-    return name if name.lower() not in taken else f"{name}_{uuid.uuid4().hex[:8]}"
-
-
 def running(df: DataFrame, group: list[str], order: Column, amount: Column, name: str, parts: int = 256) -> DataFrame:
     """Add column ``name``: the sum of ``amount`` over the rows of the same group
     that come before this one.

@@ -1,6 +1,7 @@
 """Sharding, mixing, packing, language, scoring and nearest vectors."""
 
 import math
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -126,3 +127,20 @@ def test_nearest_vectors(spark):
     assert set(got) == set(range(0, 1500, 50)) and hits >= 0.9 * 150
     assert list(got[150].values()) and sorted(got[150].items()) == [(1, 100), (2, 101), (3, 102), (4, 103), (5, 104)]
     assert posting_lists.nearest(table.where("vec_id >= 2000"), F.col("vec_id") % 50 == 0).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
+def test_packed_ids_round_trip(spark):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [*some_texts()[:-1], (950, "Été d'été, 123 ABC's… <|endoftext|> ½×2")]
+    found = packing.pack_documents(documents(spark, rows), file, room=32).collect()
+    ids = {i: [*Tokenizer.from_file(file).encode(t or "", add_special_tokens=False).ids, 1] for i, t in rows}
+    used = defaultdict(list)
+    for r in found:
+        own = ids[r.doc_id][r.start : r.start + r.length]
+        assert len(own) == r.length and zlib.crc32(np.array(own, "<u4").tobytes()) == r.ids_crc32
+        used[r.sequence_id].append((r.offset, r.length))
+    assert sum(r.length for r in found) == sum(map(len, ids.values()))
+    assert all(sum(n for _, n in held[:k]) == at for held in map(sorted, used.values()) for k, (at, _) in enumerate(held))
