@@ -5,36 +5,36 @@
 ``top_k`` ranks, for every row of one factor table, the k highest-scoring rows
 of another (ties by key ascending in code-point order).  The work is a dense
 product of two factor matrices, so it is done the way a blocked matrix
-multiply is: each side is grouped into blocks of bounded size (the block count
-comes from the row count), every left block is paired with every right block by
-an equi-join on a replicated block id, and one Arrow-batched task per block
-pair multiplies the two blocks with BLAS and keeps only the k best per left
-row.  Only block pairs travel, never all row pairs; the per-block lists are
-then merged with a windowed row number that Spark limits per partition before
-the shuffle.  Exclusions (such as books already rated) mask their cells
-before the cut, so the answer stays exact.
+multiply is.  The right side is cut into blocks that fit in a task; each block
+goes to several tasks, and each of these receives a slice of the left rows.  A
+task reads its block first, then multiplies left rows with it batch by batch as
+they stream past, and keeps only the k best per left row.  Single factor rows
+travel, never whole blocks and never row pairs.  The per-block lists are then
+merged with a windowed row number that Spark limits per partition before the
+shuffle.  Exclusions (such as books already rated) mask their cells before the
+cut, so the answer stays exact.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.functions import dot
 
-# Block sizes.  A right block is held whole by one task (its features and one
-# score chunk), so its row count is capped by memory, not by data size: 262,144
-# rows of rank-25 factors take 26 MB, and score chunks stay near 64 MB.  Left
-# blocks are sized to give every core work, within bounds.
-MAX_RIGHT_BLOCK_ROWS = 262_144
-MIN_LEFT_BLOCK_ROWS = 256
-MAX_LEFT_BLOCK_ROWS = 4096
+# A task holds one right block (262,144 rows of rank-25 factors take 52 MB as
+# doubles) and one chunk of scores.  Left rows stream, so a slice may be as long
+# as a block: that balances how often either side is copied.
+BLOCK_ROWS = 262_144
+MIN_SLICE_ROWS = 256
 SCORE_CHUNK_BYTES = 64 * 1024 * 1024
+RIGHT, EXCLUDED, LEFT = 0, 1, 2  # kinds of rows that a task receives
 
 
 def predict(
@@ -76,81 +76,83 @@ def top_k_for_vector(
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), right_key, "score")
 
 
-def _ranked_block_pairs(k: int, with_exclusions: bool):
-    def run(batches):
-        for pdf in batches:
-            frames = []
-            for row in pdf.itertuples(index=False):
-                lkeys = np.asarray(row.lkeys, dtype=object)
-                rkeys = np.asarray(row.rkeys, dtype=object)
-                if len(lkeys) == 0 or len(rkeys) == 0:
+def _best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and 1-based rank of the k highest finite cells of each row, ties
+    by column."""
+    if k < scores.shape[1]:
+        cut = scores.shape[1] - k
+        keep = scores >= np.partition(scores, cut, axis=1)[:, cut, None]
+        keep &= np.isfinite(scores)
+    else:
+        keep = np.isfinite(scores)
+    row, column = np.nonzero(keep)
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+    best = rank <= k
+    return row[best], column[best], rank[best]
+
+
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    features = rows.column("_f")
+    features = features.combine_chunks() if isinstance(features, pa.ChunkedArray) else features
+    return features.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows.num_rows, -1)
+
+
+def _rank_against_blocks(k: int):
+    """Rank left rows against the right block of their task.
+
+    Rows come sorted by task; within a task first the right rows in key order, then
+    each left row after its excluded pairs."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, held, keys, block, waiting = None, [], None, None, None
+        for batch in batches:
+            tasks = batch.column("_task").to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(tasks)) + 1), len(tasks)]
+            for low, high in zip(bounds, bounds[1:]):
+                if high == low:
                     continue
-                rank = len(row.lfeat) // len(lkeys)
-                lmat = np.asarray(row.lfeat, dtype=np.float64).reshape(len(lkeys), rank)
-                order = np.argsort(rkeys, kind="stable")
-                rkeys = rkeys[order]
-                rmat = np.asarray(row.rfeat, dtype=np.float64).reshape(len(order), rank)[order]
-                masked = None
-                if with_exclusions and row.xl is not None and len(row.xl) > 0:
-                    lpos = {key: i for i, key in enumerate(lkeys)}
-                    rpos = {key: i for i, key in enumerate(rkeys)}
-                    masked = (
-                        np.fromiter((lpos[v] for v in row.xl), dtype=np.int64, count=len(row.xl)),
-                        np.fromiter((rpos[v] for v in row.xr), dtype=np.int64, count=len(row.xr)),
-                    )
-                kk = min(k, len(rkeys))
-                chunk = max(1, SCORE_CHUNK_BYTES // (8 * len(rkeys)))
-                for start in range(0, len(lkeys), chunk):
-                    stop = min(start + chunk, len(lkeys))
-                    scores = lmat[start:stop] @ rmat.T
-                    if masked is not None:
-                        sel = (masked[0] >= start) & (masked[0] < stop)
-                        scores[masked[0][sel] - start, masked[1][sel]] = -np.inf
-                    if kk < len(rkeys):
-                        cut = len(rkeys) - kk
-                        kth = np.partition(scores, cut, axis=1)[:, cut]
-                        keep = scores >= kth[:, None]
-                    else:
-                        keep = np.ones(scores.shape, dtype=bool)
-                    keep &= np.isfinite(scores)
-                    ri, ci = np.nonzero(keep)
-                    sc = scores[ri, ci]
-                    o = np.lexsort((ci, -sc, ri))
-                    ri, ci, sc = ri[o], ci[o], sc[o]
-                    if len(ri) == 0:
-                        continue
-                    starts = np.r_[0, np.flatnonzero(np.diff(ri)) + 1]
-                    group_start = np.repeat(starts, np.diff(np.r_[starts, len(ri)]))
-                    pos = np.arange(len(ri)) - group_start
-                    take = pos < kk
-                    frames.append(
-                        pd.DataFrame(
-                            {
-                                "_lk": lkeys[start + ri[take]],
-                                "_rk": rkeys[ci[take]],
-                                "score": sc[take],
-                                "_rank": (pos[take] + 1).astype(np.int32),
-                            }
-                        )
+                if tasks[low] != task:
+                    task, held, keys, block, waiting = tasks[low], [], None, None, None
+                part = batch.slice(low, high - low)
+                kind = part.column("_kind").to_numpy()
+                if (kind == RIGHT).any():
+                    held.append(part.filter(pa.array(kind == RIGHT)))
+                if not held or (kind == RIGHT).all():
+                    continue
+                if block is None:
+                    table = pa.Table.from_batches(held)
+                    keys, block = table.column("_rk").combine_chunks(), _matrix(table)
+                    held = held[:1]
+                if (kind == EXCLUDED).any():
+                    more = pa.Table.from_batches([part.filter(pa.array(kind == EXCLUDED))]).select(["_lk", "_rk"])
+                    waiting = more if waiting is None else pa.concat_tables([waiting, more])
+                left = part.filter(pa.array(kind == LEFT))
+                if left.num_rows == 0:
+                    continue
+                names, vectors = left.column("_lk"), _matrix(left)
+                masked_row = masked_column = np.zeros(0, np.int64)
+                if waiting is not None:
+                    row = pc.index_in(waiting.column("_lk"), value_set=names)
+                    here = pc.is_valid(row)
+                    column = pc.index_in(waiting.column("_rk").filter(here), value_set=keys)
+                    masked_row, masked_column = row.filter(here).to_numpy(), column.to_numpy()
+                    waiting = waiting.filter(pc.invert(here))
+                step = max(1, SCORE_CHUNK_BYTES // (8 * len(keys)))
+                for start in range(0, len(vectors), step):
+                    scores = vectors[start : start + step] @ block.T
+                    cells = (masked_row >= start) & (masked_row < start + step)
+                    scores[masked_row[cells] - start, masked_column[cells]] = -np.inf
+                    row, column, rank = _best_cells(scores, k)
+                    yield pa.RecordBatch.from_arrays(
+                        [names.take(pa.array(row + start)), keys.take(pa.array(column)), pa.array(scores[row, column]), pa.array(rank.astype(np.int32))],
+                        names=["_lk", "_rk", "score", "_rank"],
                     )
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
 
     return run
 
 
-def _blocks(df: DataFrame, key: str, features: str, n_blocks: int, prefix: str) -> DataFrame:
-    rows = df.select(F.col(key).alias("_k"), F.col(features).alias("_f")).withColumn(
-        f"_{prefix}b", F.pmod(F.xxhash64("_k"), F.lit(n_blocks)).cast("int")
-    )
-    grouped = rows.groupBy(f"_{prefix}b").agg(F.collect_list(F.struct("_k", "_f")).alias("_rows"))
-    return grouped.select(
-        f"_{prefix}b",
-        F.transform("_rows", lambda s: s["_k"]).alias(f"{prefix}keys"),
-        F.flatten(F.transform("_rows", lambda s: s["_f"])).alias(f"{prefix}feat"),
-    )
-
-
 def top_k(
     left: DataFrame,
     right: DataFrame,
@@ -160,7 +162,7 @@ def top_k(
     features: str = "features",
     exclude: DataFrame | None = None,
     left_block_rows: int | None = None,
-    right_block_rows: int = MAX_RIGHT_BLOCK_ROWS,
+    right_block_rows: int = BLOCK_ROWS,
     sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """For each row of ``left``, the ``k`` rows of ``right`` with the highest dot
@@ -171,55 +173,45 @@ def top_k(
     them; they only size the blocks.  Returns ``(left_key, rank, right_key,
     score)`` with rank 1..min(k, eligible)."""
     n_left, n_right = sizes if sizes is not None else (left.count(), right.count())
-    if n_left == 0 or n_right == 0:
-        spark = left.sparkSession
-        schema = T.StructType(
-            [
-                T.StructField(left_key, T.StringType()),
-                T.StructField("rank", T.IntegerType()),
-                T.StructField(right_key, T.StringType()),
-                T.StructField("score", T.DoubleType()),
-            ]
-        )
-        return spark.createDataFrame([], schema)
+    blocks = max(1, math.ceil(n_right / right_block_rows))
     if left_block_rows is None:
-        cores = left.sparkSession.sparkContext.defaultParallelism
-        left_block_rows = min(MAX_LEFT_BLOCK_ROWS, max(MIN_LEFT_BLOCK_ROWS, math.ceil(n_left / (2 * cores))))
-    lb = max(1, math.ceil(n_left / left_block_rows))
-    rb = max(1, math.ceil(n_right / right_block_rows))
-    lblocks = _blocks(left, left_key, features, lb, "l")
-    rblocks = _blocks(right, right_key, features, rb, "r")
-    pairs = lblocks.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1)))).join(rblocks, "_rb")
-    with_ex = exclude is not None
-    if with_ex:
-        ex = (
-            exclude.select(F.col(left_key).alias("_xl"), F.col(right_key).alias("_xr"))
-            .distinct()
-            .join(left.select(F.col(left_key).alias("_xl")), "_xl", "left_semi")
-            .join(right.select(F.col(right_key).alias("_xr")), "_xr", "left_semi")
-            .withColumn("_lb", F.pmod(F.xxhash64("_xl"), F.lit(lb)).cast("int"))
-            .withColumn("_rb", F.pmod(F.xxhash64("_xr"), F.lit(rb)).cast("int"))
-            .groupBy("_lb", "_rb")
-            .agg(F.collect_list("_xl").alias("xl"), F.collect_list("_xr").alias("xr"))
-        )
-        pairs = pairs.join(ex, ["_lb", "_rb"], "left")
-    else:
-        pairs = pairs.withColumn("xl", F.lit(None).cast("array<string>")).withColumn(
-            "xr", F.lit(None).cast("array<string>")
+        # Enough slices to give every core work, also with a single block.
+        wanted = math.ceil(2 * left.sparkSession.sparkContext.defaultParallelism / blocks)
+        left_block_rows = min(BLOCK_ROWS, max(MIN_SLICE_ROWS, math.ceil(n_left / wanted)))
+    slices = max(1, math.ceil(n_left / left_block_rows))
+
+    def numbered(key: F.Column, count: int) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+    def every(count: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def task(block: str, part: str) -> F.Column:
+        return (F.col(block) * F.lit(slices) + F.col(part)).alias("_task")
+
+    lk, rk, none = F.col(left_key), F.col(right_key), F.lit(None).cast("string")
+    rows = right.select(rk.alias("_rk"), F.col(features).alias("_f"), numbered(rk, blocks).alias("_b"), every(slices).alias("_s")).select(
+        task("_b", "_s"), F.lit(RIGHT).alias("_kind"), none.alias("_lk"), "_rk", "_f"
+    )
+    if exclude is not None:
+        pairs = exclude.select(left_key, right_key).distinct()
+        pairs = pairs.join(left.select(left_key), left_key, "left_semi").join(right.select(right_key), right_key, "left_semi")
+        rows = rows.unionByName(
+            pairs.select(lk.alias("_lk"), rk.alias("_rk"), numbered(rk, blocks).alias("_b"), numbered(lk, slices).alias("_s")).select(
+                task("_b", "_s"), F.lit(EXCLUDED).alias("_kind"), "_lk", "_rk", F.lit(None).cast(right.schema[features].dataType).alias("_f")
+            )
         )
-    # One block pair per task: pair ids are dense, so range partitioning on them
-    # spreads the pairs evenly where hashing would stack some and leave others idle.
-    pairs = pairs.select("_lb", "_rb", "lkeys", "lfeat", "rkeys", "rfeat", "xl", "xr")
-    if lb * rb > 1:
-        pairs = (
-            pairs.withColumn("_pair", F.col("_lb") * F.lit(rb) + F.col("_rb"))
-            .repartitionByRange(lb * rb, "_pair")
-            .drop("_pair")
+    rows = rows.unionByName(
+        left.select(lk.alias("_lk"), F.col(features).alias("_f"), numbered(lk, slices).alias("_s"), every(blocks).alias("_b")).select(
+            task("_b", "_s"), F.lit(LEFT).alias("_kind"), "_lk", none.alias("_rk"), "_f"
         )
-    scored = pairs.mapInPandas(
-        _ranked_block_pairs(k, with_ex), "_lk string, _rk string, score double, _rank int"
     )
-    if rb > 1:
+    scored = (
+        rows.repartitionById(blocks * slices, F.col("_task"))
+        .sortWithinPartitions("_task", F.col("_lk").asc_nulls_first(), "_kind", "_rk")
+        .mapInArrow(_rank_against_blocks(k), "_lk string, _rk string, score double, _rank int")
+    )
+    if blocks > 1:
         w = Window.partitionBy("_lk").orderBy(F.col("score").desc(), F.col("_rk").asc())
         scored = scored.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
     return scored.select(
