@@ -123,3 +123,28 @@ def test_a_folder_of_part_files_streams_like_one_file(spark, scratch):
         query.awaitTermination()
         results.append(sorted(r.event_id for r in spark.table(f"feed_{kind}").collect()))
     assert results[0] == results[1] == sorted(e[0] for e in _events())
+
+
+def test_an_on_time_event_counts_however_far_the_feed_has_moved_on(spark, scratch):
+    h = dt.timedelta(hours=1)
+    rows = [
+        (1, "u1", "b1", "5", "rate", T0, T0, "web"),
+        (2, "u1", "b1", "5", "rate", T0 + 47 * h, T0 + 47 * h, "web"),
+        (3, "u1", "b1", "5", "rate", T0 + 72 * h, T0 + 72 * h, "web"),
+        (4, "u2", "b1", "5", "rate", T0 + 50 * h, T0 + 73 * h, "web"),  # 23 hours late
+    ]
+    _write_in_parts(spark, rows, f"{scratch}/source", 4)
+    for _ in range(2):  # the second run finds nothing new
+        out = feed.hourly_counts(spark, f"{scratch}/source", f"{scratch}/out", pattern="feed-*.parquet", max_files_per_trigger=1)
+        got = {int((r.window_start - T0.replace(minute=0)) / h): (r.n_rate, r.n_late) for r in out.collect()}
+        assert got == {0: (1, 0), 47: (1, 0), 72: (1, 0), 50: (1, 0)}
+        closed = spark.read.parquet(f"{scratch}/out/closed").collect()
+        assert [int((r.window_start - T0.replace(minute=0)) / h) for r in sorted(closed)] == [0, 47]
+
+
+def test_answers_resume_after_an_interrupted_write_of_the_lists(spark, small_dir, scratch):
+    from shelfwise.streaming.jobs import stream_answer_requests
+
+    spark.range(3).write.parquet(f"{scratch}/out/lists/00000001-cut-short/lists")  # parts without a manifest
+    first = stream_answer_requests(spark, small_dir, f"{scratch}/out").count()
+    assert first > 0 and stream_answer_requests(spark, small_dir, f"{scratch}/out").count() == first
