@@ -19,7 +19,7 @@ from shelfwise.operators.interactions import filter_items_in
 from shelfwise.operators.scoring import flatten, nest, top_k, top_k_for_vector
 from shelfwise.operators.validation import valid_ratings
 from shelfwise.plans.prepare import project_interactions
-from shelfwise.session import run_folder
+from shelfwise.session import job_folder
 from shelfwise.sources.bundle import load_bundle, save_bundle
 from shelfwise.sources.tables import read_table
 
@@ -206,7 +206,7 @@ def recommend_all_readers_titled(spark: SparkSession, data_dir: str, output: str
     """Batch job: every served reader's k best catalogue books with titles and a
     display line.  Published as a new version of the output table, which
     replaces the previous run's output for readers of the table."""
-    out = output or run_folder(spark, "recommend_all_readers_titled")
+    out = output or job_folder(spark, "recommend_all_readers_titled", data_dir)
     titled = titled_top_k(_served_readers(spark, data_dir), _candidate_books(spark, data_dir), _t(spark, data_dir, "books"), k)
     table = titled.withColumn("display", display_line("title", "isbn", "rank"))
     save_bundle(spark, out, {"recommendations": table}, params={"k": k}, overwrite=True)
@@ -269,6 +269,29 @@ def answer_requests(requests: DataFrame, served: DataFrame, candidates: DataFram
     return ok.unionByName(other)
 
 
+def cold_reader_answers(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Answer every request, giving registered readers without factors the list of
+    popular books.  ``status`` says which list was used: 'personal' or 'popular'."""
+    answers = recommend_requests(spark, data_dir, k).withColumn(
+        "status", F.when(F.col("status") == "ok", F.lit("personal")).otherwise(F.col("status"))
+    )
+    books = _t(spark, data_dir, "books")
+    titled = popular_books_topk(spark, data_dir, k).join(catalogue_titles(books), "isbn", "left")
+    # The popular list is one value of at most k entries.
+    popular = titled.agg(F.collect_list(F.struct("rank", "isbn", "title"))).scalar()
+    readers = _t(spark, data_dir, "readers").select("user_id", F.lit(True).alias("_registered"))
+    marked = answers.join(readers, "user_id", "left").withColumn(
+        "_popular", F.when((F.col("status") == "no_recommendations") & F.col("_registered"), popular)
+    )
+    return marked.select("*", F.explode_outer("_popular").alias("_p")).select(
+        "request_id",
+        "user_id",
+        F.when(F.col("_p").isNotNull(), F.lit("popular")).otherwise(F.col("status")).alias("status"),
+        *[F.coalesce(F.col(f"_p.{c}"), F.col(c)).alias(c) for c in ("rank", "isbn", "title")],
+        "score",
+    )
+
+
 def filter_books_in(spark: SparkSession, data_dir: str, reader_id: str | None = None, k: int = TOP_K) -> DataFrame:
     """Interaction rows whose book is among the books recommended to one reader
     (from all books with factors); empty when the reader has no factors."""

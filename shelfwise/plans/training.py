@@ -25,15 +25,16 @@ from shelfwise.functions import decimal_label, display_line
 from shelfwise.operators import dictionary as dicts
 from shelfwise.operators import metrics as M
 from shelfwise.operators.factorization import MAX_ITER, RANK, REG_PARAM, SEED, fit_als, solve_side
-from shelfwise.operators.interactions import drop_invalid_labels, join_ratings_books, join_ratings_readers
+from shelfwise.operators.interactions import drop_invalid_labels, interactions, join_ratings_books, join_ratings_readers
 from shelfwise.operators.scoring import predict, top_k
 from shelfwise.operators.split import hash_split
 from shelfwise.plans.evaluation import stored_model_metrics
 from shelfwise.plans.prepare import fitted_dictionaries, ingest_books, ingest_ratings, project_interactions, train_test_split
 from shelfwise.plans.recommend import TOP_K, catalogue_titles, most_active_reader, one_reader_top_k
-from shelfwise.session import checkpoint_root, run_folder
+from shelfwise.session import ensure_checkpoint_dir, job_folder, run_folder
 from shelfwise.sources.bundle import BundleError, load_bundle, save_bundle
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.csv import read_csv_with_header
+from shelfwise.sources.tables import files_fingerprint, read_table
 
 DEFAULT_PARAMS = {
     "rank": RANK,
@@ -70,13 +71,19 @@ def _labelled(rows: DataFrame, label: str, rating_dictionary: DataFrame) -> Data
 
 
 def train_model(spark: SparkSession, data_dir: str, params: dict | None = None, method: str = "mllib") -> TrainedModel:
-    """Fit dictionaries, split, and train factors on the training rows.
+    """``train_on`` the interaction rows of a data folder."""
+    return train_on(project_interactions(spark, data_dir), params, method)
 
-    The joined interaction rows feed the dictionaries, the split and the
-    evaluation, so they are persisted once (recomputable from their lineage if
-    an executor is lost) instead of being re-joined for each use."""
+
+def train_on(rows: DataFrame, params: dict | None = None, method: str = "mllib") -> TrainedModel:
+    """Fit dictionaries, split, and train factors on the training rows of
+    ``(user, item, rating)``.
+
+    The joined rows feed the dictionaries, the split and the evaluation, so they
+    are written once to the checkpoint folder instead of being joined for each."""
     p = {**DEFAULT_PARAMS, **(params or {})}
-    rows = project_interactions(spark, data_dir).persist()
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     dictionaries = dicts.fit_dictionaries(rows, ["user", "item", "rating"])
     split = hash_split(drop_invalid_labels(rows), seed=p["split_seed"], train_share=p["train_share"])
     split_rows = _labelled(split, p["label"], dictionaries["rating"])
@@ -166,7 +173,10 @@ def train_evaluate_report(spark: SparkSession, data_dir: str, bundle_path: str |
 
 # ---------------------------------------------------------------- reuse
 
-def data_fingerprint(spark: SparkSession, data_dir: str, tables=("books", "readers", "book_ratings")) -> str:
+MODEL_TABLES = ["books", "readers", "book_ratings"]
+
+
+def data_fingerprint(spark: SparkSession, data_dir: str, tables: list[str] = MODEL_TABLES) -> str:
     """Content fingerprint of the input tables: row count and an order-free sum
     of row hashes per table (one partial aggregate per table)."""
     parts = []
@@ -177,16 +187,8 @@ def data_fingerprint(spark: SparkSession, data_dir: str, tables=("books", "reade
     return "|".join(parts)
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, params: dict) -> str:
-    text = json.dumps(params, sort_keys=True) + "|" + data_fingerprint(spark, data_dir)
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()
-
-
-def session_model_path(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Bundle folder of one job on one data folder: a later call of the job, in
-    this Spark application or another, reuses the bundle."""
-    key = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/shelfwise/models/{job}/{key}"
+def _digest(params: dict, data: str) -> str:
+    return hashlib.sha256((json.dumps(params, sort_keys=True) + "|" + data).encode("utf-8")).hexdigest()
 
 
 def load_or_train(spark: SparkSession, data_dir: str, path: str, params: dict | None = None, method: str = "mllib"):
@@ -194,22 +196,28 @@ def load_or_train(spark: SparkSession, data_dir: str, path: str, params: dict |
     data and settings; otherwise train, evaluate and store a new version.
     Returns ``(bundle, trained)``."""
     p = {**DEFAULT_PARAMS, **(params or {})}
-    fp = _fingerprint(spark, data_dir, p)
+    files = _digest(p, files_fingerprint(spark, data_dir, MODEL_TABLES))
+    content = None
     try:
         bundle = load_bundle(spark, path)
-        if bundle.fingerprint == fp:
+        known = (bundle.fingerprint or ":").split(":")
+        if known[0] == files:  # the same files: no table is read
+            return bundle, False
+        content = _digest(p, data_fingerprint(spark, data_dir))
+        if known[1] == content:
             return bundle, False
     except BundleError:
         pass
+    content = content or _digest(p, data_fingerprint(spark, data_dir))
     model = train_model(spark, data_dir, p, method=method)
-    store_model(spark, model, model_metrics(model), path, fingerprint=fp, overwrite=True)
+    store_model(spark, model, model_metrics(model), path, fingerprint=f"{files}:{content}", overwrite=True)
     return load_bundle(spark, path), True
 
 
 def model_load_or_train(spark: SparkSession, data_dir: str, bundle_path: str | None = None, params: dict | None = None) -> DataFrame:
     """Load a complete bundle for the same data and settings, or train and store
     one; one row says which happened, with the settings, factor counts and RMSE."""
-    path = bundle_path or session_model_path(spark, data_dir, "model_load_or_train")
+    path = bundle_path or job_folder(spark, "model_load_or_train", data_dir)
     bundle, trained = load_or_train(spark, data_dir, path, params)
     p = bundle.params
     rmse = bundle.part("metrics").select("rmse")
@@ -230,7 +238,7 @@ def recommend_for_reader(
     """Train (or reuse) the model and return one reader's k best trained books,
     ranked, with titles.  Raises ``NoRecommendations`` for a reader without
     factors.  Without ``reader_id`` the most active trained reader is used."""
-    path = bundle_path or session_model_path(spark, data_dir, "recommend_for_reader")
+    path = bundle_path or job_folder(spark, "recommend_for_reader", data_dir)
     bundle, _ = load_or_train(spark, data_dir, path)
     readers = bundle.part("reader_factors")
     rid = reader_id if reader_id is not None else most_active_reader(_t(spark, data_dir, "book_ratings"), readers)
@@ -299,6 +307,38 @@ def fold_in_reader_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return solve_side(rows, books, "user_id", "isbn")
 
 
+# ---------------------------------------------------------------- from CSV exports
+
+CSV_COLUMNS = {
+    "User-ID": "user_id",
+    "ISBN": "isbn",
+    "Book-Rating": "book_rating",
+    "Book-Title": "book_title",
+    "Location": "location",
+    "Age": "age",
+}
+
+
+def csv_to_recommendations(
+    spark: SparkSession, books_csv: str, ratings_csv: str, readers_csv: str, output: str | None = None, k: int = TOP_K
+) -> DataFrame:
+    """From three CSV exports with header lines (``ISBN, Book-Title, ...``;
+    ``User-ID, ISBN, Book-Rating``; ``User-ID, Location, Age``) to every trained
+    reader's k best trained books: ``user_id, rank, isbn, title, score``.
+
+    The model, with its metrics on the held-out rows, is stored in
+    ``<output>/model`` and the lists in ``<output>/recommendations``."""
+    out = output or run_folder(spark, "csv_to_recommendations")
+    books, ratings, readers = (read_csv_with_header(spark, path, rename=CSV_COLUMNS) for path in (books_csv, ratings_csv, readers_csv))
+    model = train_on(interactions(ratings, books, readers))
+    store_model(spark, model, model_metrics(model), f"{out}/model")
+    stored = load_bundle(spark, f"{out}/model")
+    ranked = top_k(stored.part("reader_factors"), stored.part("book_factors"), k, "user_id", "isbn")
+    table = ranked.join(catalogue_titles(books), "isbn", "left").select("user_id", "rank", "isbn", "title", "score")
+    save_bundle(spark, f"{out}/recommendations", {"recommendations": table}, params={"k": k}, overwrite=True)
+    return load_bundle(spark, f"{out}/recommendations").part("recommendations")
+
+
 # ---------------------------------------------------------------- scheduled job
 
 def retrain_and_publish(spark: SparkSession, data_dir: str, root: str | None = None, k: int = TOP_K) -> DataFrame:
@@ -309,9 +349,9 @@ def retrain_and_publish(spark: SparkSession, data_dir: str, root: str | None = N
     the published recommendations (a new version per run).  Returns the
     published recommendations."""
     base = root or run_folder(spark, "retrain_and_publish")
-    ingest_ratings(spark, data_dir, f"{base}/ingest/ratings")
-    ingest_books(spark, data_dir, f"{base}/ingest/books")
-    model = train_model(spark, data_dir)
+    ratings = ingest_ratings(spark, data_dir, f"{base}/ingest/ratings").where(F.col("problem").isNull())
+    catalogue = ingest_books(spark, data_dir, f"{base}/ingest/books")
+    model = train_on(interactions(ratings, catalogue, _t(spark, data_dir, "readers")))
     store_model(spark, model, model_metrics(model), f"{base}/model", overwrite=True)
     bundle = load_bundle(spark, f"{base}/model")
     books = _t(spark, data_dir, "books")

@@ -3,11 +3,13 @@ settings the jobs are tuned for.
 
 Jobs never pick a machine-local folder.  Intermediate tables, stream
 checkpoints and job outputs live under the shared folder that the cluster names
-in ``spark.checkpoint.dir``; each run takes a fresh sub-folder.
+in ``spark.checkpoint.dir``; each run takes a fresh
+sub-folder, except jobs that continue what an earlier run left.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -58,5 +60,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/shelfwise/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str, *keys: str) -> str:
+    """The folder of ``job`` for these keys (such as its data folder): the same one in
+    every run, in this Spark application or another."""
+    digest = hashlib.sha256("|".join(key.rstrip("/") for key in keys).encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/shelfwise/{job}/{digest}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -7,6 +7,7 @@ with zeros or end in ``X``; ratings stay text until validated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -70,3 +71,14 @@ def read_table(spark: SparkSession, folder: str, name: str, declared: bool = Fal
     the schema stored in the files."""
     reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
     return reader.parquet(table_path(folder, name))
+
+
+def files_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """Fingerprint of the tables' files: names, sizes and modification times.  Spark
+    lists the files; no content is read."""
+    parts = []
+    for name in names:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, name))
+        row = files.agg(F.count("path"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        parts.append(f"{name}:{row[0]}:{row[1]}")
+    return "|".join(parts)

@@ -8,7 +8,8 @@ from shelfwise.plans import prepare
 from shelfwise.operators import reports as R
 from shelfwise.operators import sketches as S
 from shelfwise.operators.validation import valid_ratings, validate_books, validate_ratings
-from shelfwise.plans.reports import governing_events, merge_ratings, snapshot_ratings
+from shelfwise.plans import reports
+from shelfwise.plans.reports import governing_events, merge_ratings, present_ratings, seeded_ratings, snapshot_ratings
 
 RATINGS = [
     ("1", "0001", "5"),
@@ -110,11 +111,37 @@ def test_merge_feed_into_snapshot_is_idempotent(spark):
         "event_id long, user_id string, isbn string, book_rating string, op string, event_time timestamp, received_at timestamp, source string",
     )
     gov = governing_events(events)
-    once = merge_ratings(snapshot_ratings(snapshot), gov)
-    got = {(r.user_id, r.isbn): (r.rating, r.from_feed) for r in once.collect()}
-    assert got == {("1", "a"): (2, True), ("2", "c"): (1, True), ("3", "d"): (7, False)}
-    twice = merge_ratings(once.select("user_id", "isbn", "rating"), gov)
-    assert {(r.user_id, r.isbn): (r.rating, r.from_feed) for r in twice.collect()} == got
+
+    def present(table):
+        return {(r.user_id, r.isbn): (r.rating, r.from_feed) for r in present_ratings(table).collect()}
+
+    once = merge_ratings(seeded_ratings(snapshot_ratings(snapshot)), gov)
+    assert present(once) == {("1", "a"): (2, True), ("2", "c"): (1, True), ("3", "d"): (7, False)}
+    assert sorted(map(str, merge_ratings(once, gov).collect())) == sorted(map(str, once.collect()))
+    # A second feed with older events changes nothing, one with newer events does.
+    hour = dt.timedelta(hours=1)
+    for shift, want in ((-hour, present(once)), (hour, present(once) | {("1", "a"): (5, True), ("1", "b"): (8, True)})):
+        later = spark.createDataFrame(
+            [(10, "1", "a", "5", "rate", t + shift, t, "web"), (11, "1", "b", "8", "rate", t + shift, t, "web")], events.schema
+        )
+        assert present(merge_ratings(once, governing_events(later))) == want
+
+
+def test_country_of_readers(spark, scratch):
+    places = ["paris, ile-de-france, france", "lyon, , FRANCE ", "x, france", ", , ", "a, b, n/a", None]
+    spark.createDataFrame([(str(i), p, None) for i, p in enumerate(places)], "user_id string, location string, age string").write.parquet(f"{scratch}/readers.parquet")
+    spark.createDataFrame(
+        [("0", "a", "8"), ("0", "a", "8"), ("1", "b", "0"), ("1", "b", "2.0"), ("2", "b", "0"), ("3", "b", "?"), ("99", "b", "9")],
+        "user_id string, isbn string, book_rating string",
+    ).write.parquet(f"{scratch}/book_ratings.parquet")
+    got = {r.country: (r.n_readers, r.n_raters, r.mean_explicit) for r in reports.reader_location_stats(spark, scratch).collect()}
+    assert got == {"france": (2, 2, 6.0), "unknown": (4, 1, None)}
+
+
+def test_preview_orders_nulls_first_and_keeps_repeats(spark):
+    rows = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("a", 3), ("Z", 4)], "k string, v int")
+    assert [tuple(r) for r in reports.preview(rows, 4).collect()] == [(None, 2), ("Z", 4), ("a", 3), ("a", 3)]
+    assert [r.v for r in reports.preview(rows, 2, ["v"]).collect()] == [1, 2]
 
 
 def test_ingest_without_bad_rows(spark, scratch):
