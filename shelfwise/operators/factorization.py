@@ -14,11 +14,9 @@ Two ways to train:
   ordinary data, but MLlib keeps all ratings of one block in one task, so one
   entity holding a large share of the rows lands whole in one task.
 * ``fit_als_normal_equations`` alternates ``solve_side`` half-steps.  Each
-  half-step joins the rows to the fixed factors, forms per-row Gram terms
-  ``y y^T`` and ``r y`` on the JVM, and sums them per entity with an aggregate
-  that combines partially before the shuffle, so a hot reader costs one
-  25 x 25 matrix per task, not one task holding its rows.  Only the final
-  25-dimensional non-negative solve runs in Python, batched through Arrow.
+  half-step joins the rows to the fixed factors and deals them by even ranges,
+  so a hot reader is spread over tasks.  Each task sums ``y y^T`` and ``r y`` of a
+  reader's rows with BLAS and solves the 25-dimensional non-negative problem.
 
 ``fit_als`` takes the method as an argument; the size of the data never decides.
 
@@ -28,14 +26,16 @@ factors to readers without retraining the model.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfwise.session import ensure_checkpoint_dir
 
@@ -82,20 +82,85 @@ def nnls_normal(a: np.ndarray, b: np.ndarray, max_iter: int | None = None) -> np
     return x
 
 
-def _solve_batch(sums: pd.Series, counts: pd.Series, reg: float) -> pd.Series:
-    """Solve each entity's system.  A summed vector holds the r x r Gram matrix
-    followed by the r-vector of rating-weighted factors, so r follows from its
-    length (r^2 + r)."""
-    out = []
-    for s, n in zip(sums, counts):
-        s = np.asarray(s, dtype=np.float64)
-        rank = int((np.sqrt(1 + 4 * len(s)) - 1) / 2)
-        eye = np.eye(rank)
-        gram = s[: rank * rank].reshape(rank, rank)
-        rhs = s[rank * rank :]
-        x = nnls_normal(gram + reg * float(n) * eye, rhs)
-        out.append(x.astype(np.float32))
-    return pd.Series(out)
+def nnls_many(grams: np.ndarray, rhs: np.ndarray, rounds: int = 25) -> np.ndarray:
+    """``nnls_normal`` for a stack of systems at once.
+
+    All variables with a wrong sign change sides together, in every system (block
+    principal pivoting); this nearly always ends after a few rounds.  Systems
+    that go on are solved one by one."""
+    out = np.zeros_like(rhs)
+    tol = 1e-12 * np.maximum(1.0, np.abs(rhs).max(axis=1))[:, None]
+    left, free = np.arange(len(rhs)), rhs > 0
+    for _ in range(rounds):
+        if len(left) == 0:
+            return out
+        a, b = grams[left], rhs[left]
+        both = free[:, :, None] & free[:, None, :]
+        x = np.linalg.solve(np.where(both, a, 0.0) + np.eye(rhs.shape[1]) * ~free[:, :, None], (b * free)[:, :, None])[:, :, 0]
+        slope = (a @ x[:, :, None])[:, :, 0] - b
+        wrong = np.where(free, x, slope) < -tol[left]
+        done = ~wrong.any(axis=1)
+        out[left[done]] = np.maximum(x[done], 0.0)
+        left, free = left[~done], (free ^ wrong)[~done]
+    for i in left:
+        out[i] = nnls_normal(grams[i], rhs[i])
+    return out
+
+
+def _solve(sums: np.ndarray, reg: float) -> np.ndarray:
+    """Factors from sums over entities' rows, one entity a row: the r x r Gram matrix of
+    the fixed factors, their r rating-weighted sums, and the row count."""
+    rank = int(np.sqrt(sums.shape[1]))  # r^2 <= r^2 + r + 1 < (r + 1)^2 for r >= 1
+    grams = sums[:, : rank * rank].reshape(-1, rank, rank) + reg * sums[:, -1, None, None] * np.eye(rank)
+    return nnls_many(grams, sums[:, rank * rank : -1]).astype(np.float32)
+
+
+def _solve_runs(key_type: pa.DataType, reg: float):
+    """Sum and solve runs of rows with one key.  The first and the last run of a task may
+    go on in another task, so their sums are passed on instead."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, sums, first, out = None, None, True, []
+
+        def close(last: bool = False) -> None:
+            out.append((key, sums, first or last))
+
+        def batch_of(rows: list) -> pa.RecordBatch:
+            keys, found, edge = zip(*rows)
+            inner = [s for s, e in zip(found, edge) if not e]
+            solved = iter(_solve(np.array(inner), reg) if inner else ())
+            features = [None if e else next(solved) for e in edge]
+            parts = [s if e else None for s, e in zip(found, edge)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(keys, key_type), pa.array(features, pa.list_(pa.float32())), pa.array(parts, pa.list_(pa.float64()))],
+                names=["_key", "_features", "_sums"],
+            )
+
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys = np.array(batch.column("_key").to_pylist(), dtype=object)
+            factors = batch.column("_y").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(keys), -1)
+            ratings = batch.column("_r").to_numpy()
+            bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+            for low, high in zip(bounds, bounds[1:]):
+                y = factors[low:high]
+                more = np.concatenate([(y.T @ y).ravel(), ratings[low:high] @ y, [high - low]])
+                if sums is not None and keys[low] == key:
+                    sums = sums + more
+                    continue
+                if sums is not None:
+                    close()
+                    first = False
+                key, sums = keys[low], more
+            if out:
+                yield batch_of(out)
+                out = []
+        if sums is not None:
+            close(last=True)
+            yield batch_of(out)
+
+    return run
 
 
 def solve_side(
@@ -105,7 +170,6 @@ def solve_side(
     other: str,
     label: str = "label",
     reg: float = REG_PARAM,
-    rank: int = RANK,
     fixed_key: str | None = None,
     features: str = "features",
 ) -> DataFrame:
@@ -115,25 +179,29 @@ def solve_side(
     ``rows`` holds ``(key, other, label)`` with repeats; rows whose ``other`` has
     no fixed factors are ignored (they neither count in n_u nor contribute).
     ``fixed`` holds ``(fixed_key or other, features)``.  Returns ``(key, features)``
-    with ``features`` an ``array<float>`` as long as the fixed factors (``rank``
-    is kept for callers that state it)."""
-    fk = fixed_key or other
-    y = F.col("_y")
-    joined = rows.select(F.col(key), F.col(other), F.col(label).cast("double").alias("_r")).join(
-        fixed.select(F.col(fk).alias(other), F.col(features).alias("_y")), other, "inner"
+    with ``features`` an ``array<float>`` as long as the fixed factors.
+
+    Joined rows are dealt by ranges of (key, other), which are even whatever the
+    keys: one with very many rows spans several tasks, and each of them passes on
+    one small sum."""
+    joined = rows.select(F.col(key).alias("_key"), F.col(other), F.col(label).cast("double").alias("_r")).join(
+        fixed.select(F.col(fixed_key or other).alias(other), F.col(features).alias("_y")), other, "inner"
     )
-    yd = F.transform(y, lambda v: v.cast("double"))
-    outer = F.flatten(F.transform(yd, lambda p: F.transform(yd, lambda q: p * q)))
-    terms = F.concat(outer, F.transform(yd, lambda p: p * F.col("_r")))
-    summed = joined.select(F.col(key), array_to_vector(terms).alias("_t")).groupBy(key).agg(
-        Summarizer.sum(F.col("_t")).alias("_s"), F.count(F.lit(1)).alias("_n")
+    kind = joined.schema["_key"].dataType
+    solved = (
+        joined.repartitionByRange("_key", other)
+        .sortWithinPartitions("_key")
+        .select("_key", "_r", "_y")
+        .mapInArrow(_solve_runs(to_arrow_type(kind), reg), f"_key {kind.simpleString()}, _features array<float>, _sums array<double>")
     )
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def solve(sums: pd.Series, counts: pd.Series) -> pd.Series:
-        return _solve_batch(sums, counts, reg)
+    def combine(parts: pd.Series) -> pd.Series:
+        return pd.Series([_solve(np.sum(list(p), axis=0)[None], reg)[0] if len(p) else None for p in parts])
 
-    return summed.select(F.col(key), solve(vector_to_array(F.col("_s")), F.col("_n")).alias(features))
+    # A key has either its factors or one sum per task that held its rows.
+    merged = solved.groupBy("_key").agg(F.first("_features", ignorenulls=True).alias("_features"), F.collect_list("_sums").alias("_sums"))
+    return merged.select(F.col("_key").alias(key), F.coalesce("_features", combine("_sums")).alias(features))
 
 
 def _initial_factors(keys: DataFrame, key: str, rank: int, seed: int) -> DataFrame:
@@ -167,8 +235,8 @@ def fit_als_normal_equations(
     users = _initial_factors(data.select(user).distinct(), user, rank, seed).checkpoint()
     items = None
     for _ in range(max_iter):
-        items = solve_side(data, users, item, user, label, reg, rank).checkpoint()
-        users = solve_side(data, items, user, item, label, reg, rank).checkpoint()
+        items = solve_side(data, users, item, user, label, reg).checkpoint()
+        users = solve_side(data, items, user, item, label, reg).checkpoint()
     data.unpersist()
     return users, items
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.factorization import fit_als, nnls_normal, solve_side
+from shelfwise.operators.factorization import fit_als, nnls_many, nnls_normal, solve_side
 
 
 def brute_force_nnls(a, b):
@@ -58,7 +58,7 @@ def test_solve_side_meets_optimality_with_repeats(spark):
     rows.append(("u0", "cold", 4.0))  # no factors: ignored
     df = spark.createDataFrame(rows, "u string, b string, label double")
     fixed = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in items.items()], "b string, features array<float>")
-    got = {r.u: np.array(r.features, dtype=np.float64) for r in solve_side(df, fixed, "u", "b", rank=4).collect()}
+    got = {r.u: np.array(r.features, dtype=np.float64) for r in solve_side(df, fixed, "u", "b").collect()}
     for u, x in got.items():
         mine = [(items[b], r) for uu, b, r in rows if uu == u and b in items]
         y = np.array([v for v, _ in mine])
@@ -99,3 +99,14 @@ def test_training_learns_planted_ratings(spark, method):
         a = ym.T @ ym + 0.09 * len(mine) * np.eye(8)
         x = np.array(r.features, dtype=np.float64)
         assert _kkt_gap(x, a, ym.T @ lab) < 1e-3 * max(1.0, np.abs(a @ x).max())
+
+
+def test_a_stack_of_solves_equals_single_ones():
+    rng = np.random.default_rng(3)
+    y = rng.normal(size=(200, 12, 6))
+    grams = y.transpose(0, 2, 1) @ y + 0.1 * np.eye(6)
+    rhs = rng.normal(size=(200, 6)) * 5
+    rhs[0] = 0
+    want = np.array([nnls_normal(a, b) for a, b in zip(grams, rhs)])
+    assert np.allclose(nnls_many(grams, rhs), want, atol=1e-9)
+    assert np.allclose(nnls_many(grams, rhs, rounds=1), want, atol=1e-9)  # the rest one by one
