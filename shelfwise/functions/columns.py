@@ -37,10 +37,8 @@ def whole_rating(text: Column | str, low: int = 0, high: int = 10) -> Column:
     whole number written as digits (``'7'``, ``'7.0'``) between ``low`` and
     ``high``; null otherwise."""
     t = F.trim(_col(text))
-    digits = F.regexp_extract(t, r"^([0-9]+)", 1)
-    # Strip leading zeros so that long zero-padded values still parse.
-    value = F.regexp_replace(digits, r"^0+(?=[0-9])", "").try_cast("int")
-    return F.when(t.rlike(WHOLE_RATING_PATTERN) & value.between(low, high), value)
+    value = t.try_cast("double")
+    return F.when(t.rlike(WHOLE_RATING_PATTERN) & value.between(low, high), value.try_cast("int"))
 
 
 def seeded_bucket(seed: int | str, *keys: Column | str, buckets: int = 10000) -> Column:

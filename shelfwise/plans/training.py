@@ -80,10 +80,11 @@ def train_on(rows: DataFrame, params: dict | None = None, method: str = "mllib")
     ``(user, item, rating)``.
 
     The joined rows feed the dictionaries, the split and the evaluation, so they
-    are written once to the checkpoint folder instead of being joined for each."""
+    are dealt out evenly and written once to the checkpoint folder instead of being
+    joined for each."""
     p = {**DEFAULT_PARAMS, **(params or {})}
     ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint()
+    rows = rows.repartition("user", "item").checkpoint()
     dictionaries = dicts.fit_dictionaries(rows, ["user", "item", "rating"])
     split = hash_split(drop_invalid_labels(rows), seed=p["split_seed"], train_share=p["train_share"])
     split_rows = _labelled(split, p["label"], dictionaries["rating"])
