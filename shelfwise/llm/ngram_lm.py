@@ -1,12 +1,14 @@
-"""Score texts with an n-gram model kept in a Bloom filter.
+"""Score texts with an n-gram model kept in Bloom filters.
 
-Words and word pairs of the training texts are counted by key ranges.  Pairs
-that occur again, and words of middling frequency, go into a Bloom filter of a
-fixed size together with the logarithm of their count: an item with level q is
-inserted once for each level up to q, so repeated probes recover q.  The filter
-and the counts of the most frequent words are broadcast; both sizes are
-parameters.  Counts of all other words are joined, so word probabilities are
-exact however large the vocabulary.
+Words and word pairs of the training texts are counted by key ranges.  Each range
+keeps the exact counts of its words, and a Bloom filter of its pairs with the
+logarithm of their count: a pair with level q is inserted once for each level up
+to q, so repeated probes recover q.  A filter is as large as its pairs need, and
+the number of ranges grows with the texts, so every pair counts at every size.
+
+To score texts, they are dealt into groups.  A group sends its distinct words and
+pairs to their ranges and gets their counts and levels back, so no task holds more
+of the model than one range.
 
 The model mixes two estimates: the word's own probability and, after the word
 before it, the pair's count over that word's count.
@@ -14,8 +16,8 @@ before it, the pair's count over that word's count.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import text_arrays as ta
-from shelfwise.llm.repeats import signed
 from shelfwise.llm.rows import written
 
 END = np.uint64(0x5DEECE66D1CE4E5B)  # the token after a text's last word
 PROBES = 4
 BITS_PER_ITEM = 10
-SEGMENTS = 256
 HELD = 1 << 21
+GROUP_BYTES = 1 << 23  # text whose distinct words and pairs are looked up together
+MODEL_SCHEMA = "range int, pair boolean, total long, distinct long, keys binary, counts binary"
+MODEL = pa.schema([("range", pa.int32()), ("pair", pa.bool_()), ("total", pa.int64()), ("distinct", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -50,12 +53,26 @@ def pairs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return ta.mix(words[at - 1] * np.uint64(0xA0761D6478BD642F) + words[at]), at
 
 
-def count_items(docs: DataFrame) -> DataFrame:
-    """Counts of all words and of pairs that occur more than once: (pair, key, n).
+def by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, int, int]]:
+    """Each range that holds some of the sorted keys, with their first and end place."""
+    at = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+    some = np.flatnonzero(np.diff(at))
+    return zip(some.tolist(), at[some].tolist(), at[some + 1].tolist())
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    return ta.squeeze_keys(np.cumsum(values, dtype=np.uint64))
+
+
+def expand(packed: bytes) -> np.ndarray:
+    return np.diff(ta.expand_keys(packed), prepend=np.uint64(0)).astype(np.int64)
+
 
-    Tasks send sorted blocks of keys with counts to the range they fall in, one
-    range for each shuffle partition."""
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def train(docs: DataFrame, ranges: int) -> DataFrame:
+    """The model of the texts: for each key range a row with its words and their
+    counts, and a row with the filter of its pairs.
+
+    Tasks send sorted blocks of keys with counts to the range they fall in."""
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bool, list[np.ndarray]] = {False: [], True: []}
@@ -64,12 +81,7 @@ def count_items(docs: DataFrame) -> DataFrame:
             rows = []
             for pair, parts in held.items():
                 keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-                at = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
-                rows += [
-                    (k, pair, ta.squeeze_keys(keys[a:b]), ta.squeeze_keys(np.cumsum(counts[a:b]).astype(np.uint64)))
-                    for k, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist()))
-                    if a < b
-                ]
+                rows += [(k, pair, ta.squeeze_keys(keys[a:b]), squeeze(counts[a:b])) for k, a, b in by_range(keys, ranges)]
                 parts.clear()
             kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
             return pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), kinds)], names=["range", "pair", "keys", "counts"])
@@ -97,8 +109,12 @@ def count_items(docs: DataFrame) -> DataFrame:
             begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             keys, counts = keys[begin], np.add.reduceat(counts, begin)
             if now[1]:
-                keys, counts = keys[counts > 1], counts[counts > 1]
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), now[1])), signed(keys), signed(counts)], names=["pair", "key", "n"])
+                own = LogCountFilter.of(keys, counts)
+                packed = own.bits.tobytes(), None
+            else:
+                packed = ta.squeeze_keys(keys), squeeze(counts)
+            row = {"range": now[0], "pair": now[1], "total": int(counts.sum()), "distinct": len(keys), "keys": packed[0], "counts": packed[1]}
+            return pa.RecordBatch.from_pylist([row], MODEL)
 
         for batch in batches:
             for kind in zip(*(c.to_pylist() for c in batch.columns)):
@@ -106,33 +122,36 @@ def count_items(docs: DataFrame) -> DataFrame:
                     if held:
                         yield total()
                     now, held = kind[:2], []
-                held.append((ta.expand_keys(kind[2]), np.diff(ta.expand_keys(kind[3]), prepend=np.uint64(0))))
+                held.append((ta.expand_keys(kind[2]), expand(kind[3])))
         if held:
             yield total()
 
     blocks = docs.select("text").mapInArrow(collect, "range int, pair boolean, keys binary, counts binary")
-    return written(blocks.repartition("range").sortWithinPartitions("range", "pair").mapInArrow(add, "pair boolean, key long, n long"), "ngram_counts")
+    return written(blocks.repartition("range").sortWithinPartitions("range", "pair").mapInArrow(add, MODEL_SCHEMA), "ngram_model")
 
 
 class LogCountFilter:
-    """Bloom filter of items with the floor of the base-2 logarithm of their count."""
-
-    def __init__(self, size: int, bits: np.ndarray | None = None):
-        self.bits = np.zeros(size, np.uint8) if bits is None else bits
+    """Bloom filter of items with their level: 1 + the floor of the base-2 logarithm
+    of their count."""
 
-    def places(self, keys: np.ndarray, level: np.ndarray | int) -> np.ndarray:
-        """Bits of each item at a level, all in the segment of its key."""
-        h = ta.mix(keys + np.asarray(level, np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-        step = (h >> np.uint64(32)) | np.uint64(1)
-        room = np.uint64(len(self.bits) * 8 // SEGMENTS)
-        at = (h[None] + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % room
-        return (keys >> np.uint64(56)) * room + at
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
 
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        levels = np.log2(counts).astype(np.int64)
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> LogCountFilter:
+        """A filter with room for all these items."""
+        levels = 1 + np.log2(counts).astype(np.int64)
+        own = cls(np.zeros(int(levels.sum()) * BITS_PER_ITEM // 8 + 8, np.uint8))
         for level in range(1, int(levels.max(initial=0)) + 1):
-            at = self.places(keys[levels >= level], level).ravel()
-            np.bitwise_or.at(self.bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+            at = own.places(keys[levels >= level], level).ravel()
+            np.bitwise_or.at(own.bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+        return own
+
+    def places(self, keys: np.ndarray, level: int) -> np.ndarray:
+        """Bits of each item at a level."""
+        h = ta.mix(keys + np.uint64(level) * np.uint64(0xD6E8FEB86659FD93))
+        step = (h >> np.uint64(32)) | np.uint64(1)
+        return (h[None] + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.uint64(len(self.bits) * 8)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each item; 0 if it was not added (or, rarely, too much)."""
@@ -150,140 +169,107 @@ class LogCountFilter:
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1) > 0
 
 
-@dataclass(frozen=True)
-class Model:
-    total: int  # training tokens
-    distinct: int
-    keys: np.ndarray  # the most frequent words, sorted, and their counts
-    counts: np.ndarray
-    filter: np.ndarray
-    share: float  # weight of the pair estimate
-
-    def log_probability(self, counts: np.ndarray) -> np.ndarray:
-        """Log10 probability of words that occur so often, never zero."""
-        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
-
-
-def _least(levels: DataFrame, most: int) -> int:
-    """The smallest level so that items from it on weigh at most ``most``."""
-    total, least = 0, 64
-    for level, weight in sorted(((r[0], r[1]) for r in levels.collect()), reverse=True):  # one row per level
-        total += weight
-        if total > most:
-            break
-        least = level
-    return least
-
-
-def train(counts: DataFrame, filter_bytes: int, frequent: int, share: float) -> tuple[Model, int]:
-    """Build the model from ``count_items``; also returns the count below which
-    words are not in its table."""
-    level = F.floor(F.log2("n")).cast("int")
-    size = counts.where("NOT pair").agg(F.sum("n"), F.count(F.lit(1))).first()
-    least = 2 ** _least(counts.where("NOT pair").groupBy(level).count(), frequent)
-    top = counts.where(~F.col("pair") & (F.col("n") >= least)).select("key", "n").toArrow().combine_chunks()
-    keys, values = (top.column(c).to_numpy() for c in ("key", "n"))
-    keys = keys.view(np.uint64)
-    order = np.argsort(keys)
-
-    items = counts.where((F.col("n") > 1) & (F.col("pair") | (F.col("n") < least)))
-    fits = 2 ** _least(items.groupBy(level).agg(F.sum(level)), filter_bytes * 8 // BITS_PER_ITEM)
-
-    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = LogCountFilter(filter_bytes)
-        for batch in batches:
-            own.add(batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy())
-        parts = own.bits.reshape(SEGMENTS, -1)
-        some = np.flatnonzero(parts.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([parts[k].tobytes() for k in some], pa.binary())], names=["segment", "bits"])
-
-    # Files hold ranges of keys, so each segment comes from a few tasks.
-    bits = np.zeros((SEGMENTS, filter_bytes // SEGMENTS), np.uint8)
-    for row in items.where(F.col("n") >= fits).select("key", "n").mapInArrow(fill, "segment int, bits binary").toLocalIterator():
-        bits[row.segment] |= np.frombuffer(row.bits, np.uint8)
-    return Model(size[0] or 0, size[1], keys[order], values[order], bits.ravel(), share), least
-
+def look_up(asked: DataFrame, model: DataFrame) -> DataFrame:
+    """Counts of the words and levels of the pairs that groups of texts ask for, in
+    the order of their keys; 0 for those the model has not seen."""
 
-def score_documents(docs: DataFrame, training: DataFrame, filter_bytes: int = 1 << 25, frequent: int = 1 << 18, share: float = 0.2) -> DataFrame:
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by range and kind, the model's own (group -1) first."""
+        now, known = None, None
+        for batch in batches:
+            rows = []
+            for k, pair, group, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if (k, pair) != now:
+                    now, known = (k, pair), None
+                if group < 0:
+                    known = LogCountFilter(np.frombuffer(keys, np.uint8)) if pair else (ta.expand_keys(keys), expand(counts))
+                    continue
+                keys = ta.expand_keys(keys)
+                if known is None:
+                    found = np.zeros(len(keys), np.int64)
+                elif pair:
+                    found = known.levels(keys)
+                else:
+                    at = np.minimum(np.searchsorted(known[0], keys), len(known[0]) - 1)
+                    found = np.where(known[0][at] == keys, known[1][at], 0)
+                rows.append((group, k, pair, squeeze(found)))
+            if rows:
+                kinds = (pa.int32(), pa.int32(), pa.bool_(), pa.binary())
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), kinds)], names=["group", "range", "pair", "found"])
+
+    own = model.select("range", "pair", F.lit(-1).alias("group"), "keys", "counts")
+    rows = own.unionByName(asked.withColumn("counts", F.lit(None).cast("binary")))
+    return rows.repartition("range").sortWithinPartitions("range", "pair", "group").mapInArrow(answer, "group int, range int, pair boolean, found binary")
+
+
+def group_items(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of all texts of a group, each text's first token, and the pairs with
+    the place of each second token."""
+    held, size = [], 0
+    for batch in texts.to_batches():
+        for part in ta.text_chunks(batch):
+            words, first = tokens(part)
+            keys, second = pairs(words, first)
+            held.append((words, first[:-1] + size, keys, second + size))
+            size += len(words)
+    return tuple(np.concatenate(x) for x in zip(*held))
+
+
+def score_documents(docs: DataFrame, training: DataFrame, filter_bytes: int = 1 << 25, share: float = 0.2) -> DataFrame:
     """Score every document with a model of the ``training`` texts.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability from word counts
-    alone) and ``score`` (the model's).  A null text is empty: its end is scored.
-    Repeated rows are each returned."""
-    counts = count_items(training)
-    model, least = train(counts, filter_bytes, frequent, share)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        lookup = LogCountFilter(0, model.filter)
-        for batch in batches:
-            for part in ta.text_chunks(batch):
-                yield measure(model, lookup, part)
-
-    names = ["doc_id", "_key", "word", "n", "rows", "n_tokens", "n_known", "base_score", "extra"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, _key long, word long, n long, rows long, n_tokens long, n_known long, base_score double, extra double"
-
-    def measure(model: Model, lookup: LogCountFilter, part: pa.RecordBatch) -> pa.RecordBatch:
-        """One row for each text with what the broadcast model knows, and one for
-        each of its words whose exact count must be joined."""
-        words, first = tokens(part)
-        at = np.minimum(np.searchsorted(model.keys, words), max(0, len(model.keys) - 1))
-        found = model.keys[at] == words if len(model.keys) else np.zeros(len(words), bool)
-        exact = np.where(found, model.counts[at], 0) if len(model.keys) else np.zeros(len(words), np.int64)
-        rare = np.flatnonzero(~found)
-        guess, most = exact.astype(float), exact.astype(float)
-        level = lookup.levels(words[rare])
-        guess[rare], most[rare] = np.where(level > 0, 2.0**level, 0), 2.0 ** (level + 1) - 1
-        keys, second = pairs(words, first)
-        both = (guess[second] > 1) & (guess[second - 1] > 1)
-        level = lookup.levels(keys[both])
-        ratio = np.zeros(len(keys))
-        ratio[both] = np.where(level > 0, np.minimum(1, 2.0**level / most[second[both] - 1]), 0)
+    alone) and ``score`` (the model's, in which pairs weigh ``share``).  The filter
+    has as many ranges as it takes to keep each within about ``filter_bytes``.
+    A null text is empty: its end is scored.  Repeated rows are each returned."""
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    most = training.agg(size / 2 + 2 * F.count(F.lit(1))).first()[0]  # tokens; no pair has more levels than places
+    ranges = max(least, math.ceil(most * BITS_PER_ITEM / 8 / filter_bytes))
+    groups = max(least, math.ceil(docs.agg(size).first()[0] / GROUP_BYTES))
+    model = train(training, ranges)
+    total, distinct = model.where("NOT pair").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+
+    def ask(texts: pa.Table) -> pa.Table:
+        words, _, keys, _ = group_items(texts)
+        group = texts.column("group")[0].as_py()
+        rows = []
+        for pair, items in ((False, np.unique(words)), (True, np.unique(keys))):
+            rows += [(k, pair, group, ta.squeeze_keys(items[a:b])) for k, a, b in by_range(items, ranges)]
+        kinds = (pa.int32(), pa.bool_(), pa.int32(), pa.binary())
+        return pa.Table.from_arrays([*map(pa.array, zip(*rows), kinds)], names=["range", "pair", "group", "keys"])
+
+    def measure(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        """Answers follow the order of a group's distinct keys, whichever way its texts lie."""
+        words, first, keys, second = group_items(texts)
+        found = {False: [], True: []}
+        for row in answers.sort_by("range").select(["pair", "found"]).to_pylist():
+            found[row["pair"]].append(expand(row["found"]))
+        count = np.concatenate(found[False])[np.unique(words, return_inverse=True)[1]]
+        chance = (count + 0.5) / (total + 0.5 * (distinct + 1))
         gain = np.zeros(len(words))
-        gain[second] = np.log10(1 - model.share + model.share * ratio / 10 ** model.log_probability(guess[second]))
-        owner = ta.owners(first)
-        order = np.lexsort((words[rare], owner[rare]))
-        own, word = owner[rare][order], words[rare][order]
-        begin = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (word[1:] != word[:-1]))) if len(own) else own
-        add = lambda values: np.add.reduceat(values, first[:-1])
-        n, zeros = part.num_rows, np.zeros(len(begin))
-        rows = pa.array(np.concatenate([np.arange(n), own[begin]]))
-        keys = part.column("_key")
-        whole = lambda values: pa.array(np.concatenate([values, zeros]).astype(np.int64))
+        if len(keys):
+            level = np.concatenate(found[True])[np.unique(keys, return_inverse=True)[1]]
+            before, after = count[second - 1], count[second]
+            # A pair is no more frequent than its words, whatever the filter says.
+            both = np.where(level > 0, np.minimum(2.0 ** (level - 1), np.minimum(before, after)), 0)
+            gain[second] = np.log10(1 - share + share * both / np.maximum(before, 1) / chance[second])
+        base = np.log10(chance)
+        add = lambda values: pa.array(np.add.reduceat(values, first))
         columns = [
-            part.column("doc_id").take(rows),
-            keys.take(rows),
-            pa.array(np.concatenate([keys.to_numpy(), word[begin].view(np.int64)])),
-            pa.array(np.concatenate([np.zeros(n, np.int64), np.diff(np.append(begin, len(own)))])),
-            whole(np.ones(n)),
-            whole(np.diff(first)),
-            whole(add(found.astype(np.int64))),
-            pa.array(np.concatenate([add(model.log_probability(exact)), zeros])),
-            pa.array(np.concatenate([add(gain), zeros])),
+            texts.column("doc_id"),
+            pa.array(np.diff(np.append(first, len(words)))),
+            add((count > 0).astype(np.int64)),
+            pa.array(np.full(len(first), total)),
+            add(base),
+            add(base + gain),
         ]
-        return pa.RecordBatch.from_arrays(columns, names=names)
-
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_key"), "text")
-    rows = texts.mapInArrow(run, schema)
-    known = counts.where(~F.col("pair") & (F.col("n") < least)).select(F.col("key").alias("word"), F.col("n").alias("_count"))
-    seen = F.when(F.col("_count").isNotNull(), F.col("n")).otherwise(F.lit(0))
-    better = seen * (F.log10(F.coalesce("_count", F.lit(0)) + 0.5) - F.log10(F.lit(0.5)))
-    sums = rows.join(known, "word", "left").groupBy("doc_id", "_key").agg(
-        F.sum("rows").alias("_rows"),
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.sum(seen)).alias("n_known"),
-        (F.sum("base_score") + F.sum(better)).alias("base_score"),
-        F.sum("extra").alias("extra"),
-    )
-    each = lambda name: (F.col(name) / F.col("_rows")).alias(name)  # equal rows were added up
-    return sums.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows")))).select(
-        "doc_id",
-        each("n_tokens").cast("long").alias("n_tokens"),
-        each("n_known").cast("long").alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        each("base_score"),
-        ((F.col("base_score") + F.col("extra")) / F.col("_rows")).alias("score"),
-    )
+        return pa.Table.from_arrays(columns, names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int").alias("group"), "doc_id", "text")
+    asked = texts.groupBy("group").applyInArrow(ask, "range int, pair boolean, group int, keys binary")
+    answers = look_up(asked, model)
+    schema = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return texts.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(measure, schema)

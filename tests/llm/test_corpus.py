@@ -99,7 +99,7 @@ def test_word_scores_are_exact(spark):
     counts = Counter(w for t in train for w in [*words(lower(t)), None])
     total, distinct = sum(counts.values()), len(counts)
     docs = documents(spark, rows)
-    found = ngram_lm.score_documents(docs, docs.where(F.col("doc_id") % 5 != 0), filter_bytes=1 << 16, frequent=8).collect()
+    found = ngram_lm.score_documents(docs, docs.where(F.col("doc_id") % 5 != 0), filter_bytes=1 << 16).collect()
     assert len(found) == len(rows)
     texts = dict(rows)
     for r in found:
@@ -109,6 +109,24 @@ def test_word_scores_are_exact(spark):
         assert r.score < 0
 
 
+def test_every_pair_counts_however_small_a_filter_part(spark):
+    rows = some_texts(200)
+    tokens = {i: [*words(lower(t)), None] for i, t in rows}
+    train = [[*words(lower(t)), None] for i, t in rows if i is not None and i % 5]
+    counts, both = Counter(w for t in train for w in t), Counter(p for t in train for p in zip(t, t[1:]))
+    chance = lambda w: (counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))
+    assert 1 in both.values()
+
+    def score(t):
+        ratio = [2 ** (both[p].bit_length() - 1) / counts[p[0]] if both[p] else 0 for p in zip(t, t[1:])]
+        return sum(math.log10(chance(w)) for w in t) + sum(math.log10(0.8 + 0.2 * r / chance(w)) for r, w in zip(ratio, t[1:]))
+
+    docs = documents(spark, rows)
+    found = ngram_lm.score_documents(docs, docs.where(F.col("doc_id") % 5 != 0), filter_bytes=256).collect()
+    right = sum(r.score == pytest.approx(score(tokens[r.doc_id])) for r in found)
+    assert len(found) == len(rows) and right >= 0.95 * len(rows)  # the filter may take an unseen pair for a seen one
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(3)
     vectors = r.normal(size=(1500, 16))
