@@ -1,4 +1,4 @@
-"""Remove long repeated word passages, found by recompression.
+"""Remove long repeated word passages, anchored by recompression.
 
 Recompression shortens a text in rounds.  A run of one token gets a name, then
 certain neighbouring pairs get one; a pair's sides are drawn from the tokens'
@@ -8,8 +8,10 @@ a shared dictionary.  Equal passages therefore get equal symbols inside, except
 near their edges.
 
 Here each symbol also knows its context: the words that settle it.  The windows
-of a document are anchored at high-level symbols whose context they contain;
-shared symbols then reveal repeats, which are verified word by word.
+of a document are anchored where high-level symbols start whose context they
+contain, or at a word run chosen by hash if there are none.  Symbols only choose
+these places.  Repeats are found by hashes of the words at the anchors, and settled
+by hashes of all words of a window.
 """
 
 from __future__ import annotations
