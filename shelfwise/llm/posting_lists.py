@@ -4,7 +4,9 @@ Centroids are fitted on a bounded sample, with a price on full lists so that
 lists grow alike.  Every vector goes to its nearest list, and near a boundary to
 further ones too.  A small graph over the centroids finds a vector's lists: a
 search walks from centroid to neighbouring centroid and keeps the best seen.
-Queries visit the lists whose distance is within a ratio of the nearest.
+Queries visit the lists whose distance is within a ratio of the nearest, up to a
+fixed part of all lists: with a fixed number, more neighbours would be missed the
+larger the table is.
 
 Lists are cut into parts of bounded size, so one that a common vector fills is
 spread over tasks.  Scores are computed in double precision on the vectors as
@@ -33,7 +35,8 @@ class Settings:
     most_lists: int = 4096
     copies: int = 4  # lists that hold a vector, at most
     near: float = 1.1  # distance ratio up to which a vector is copied
-    visits: int = 32  # lists that a query visits, at most
+    visits: int = 32  # lists that a query visits, at most, as long as they are few
+    visited_part: int = 4  # of many lists, a query visits up to one in so many
     reach: float = 1.6  # distance ratio up to which a list is visited
     part_size: int = 4096
 
@@ -185,13 +188,14 @@ def nearest(table: DataFrame, queries: Column, k: int = 5, settings: Settings =
     rows = written(rows.mapInArrow(flatten, "id long, vector binary, query boolean"), "vectors")
     sample = rows.orderBy(F.xxhash64("id")).limit(settings.sample).select("vector").toArrow()
     lists = int(min(settings.most_lists, max(1, sizes[1] // settings.list_size)))
+    visits = max(settings.visits, -(-lists // settings.visited_part))
     graph = spark.sparkContext.broadcast(fit(unit(_matrix(sample.column("vector"))), lists))
 
     postings = written(_listed(rows.select("id", "vector"), graph, settings.copies, settings.near), "postings")
     # One row for each list.
     parts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / settings.part_size).cast("int").alias("parts")))
     postings = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
-    asked = _listed(rows.where("query").select("id", "vector"), graph, settings.visits, settings.reach).join(parts, "list")
+    asked = _listed(rows.where("query").select("id", "vector"), graph, visits, settings.reach).join(parts, "list")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     found = asked.groupBy("list", "part").cogroup(postings.groupBy("list", "part")).applyInArrow(lambda q, v: best_matches(q, v, k), RESULT)

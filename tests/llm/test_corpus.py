@@ -147,6 +147,15 @@ def test_nearest_vectors(spark):
     assert posting_lists.nearest(table.where("vec_id >= 2000"), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_nearest_vectors_over_many_lists(spark):
+    vectors = np.random.default_rng(3).normal(size=(10_000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = posting_lists.nearest(table, F.col("vec_id") % 50 == 0, settings=posting_lists.Settings(list_size=25)).collect()
+    unit = posting_lists.unit(vectors)
+    best = np.argsort(-(unit[::50] @ unit.T), axis=1)[:, 1:6]  # the first is the vector itself
+    assert sum(r.vec_id in best[r.query_id // 50] for r in found) >= 0.9 * best.size
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
 def test_packed_ids_round_trip(spark):
     from tokenizers import Tokenizer
