@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,14 +82,33 @@ def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{path}/version={version}").withColumn("version", F.lit(version))
 
 
+def latest_map(spark: SparkSession, path: str) -> tuple[int, list[int]]:
+    """The newest version stored and its shard of each slot; 0 and no slots if there is none."""
+    try:
+        version = spark.read.schema(MAP_SCHEMA).parquet(f"{path}/version=*").agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        version = None
+    if version is None:
+        return 0, []
+    return version, [r.shard for r in load_map(spark, path, version).orderBy("slot").collect()]  # one row per slot
+
+
 def shard_documents(docs: DataFrame, shards: int, map_folder: str | None = None, slots: int = SLOTS) -> DataFrame:
     """Deal documents to ``shards`` shards of nearly equal bytes.
 
+    If ``map_folder`` holds maps, the newest is edited and stored as the next
+    version, so most documents stay where they are; its number of slots holds.
+
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8), ``text_crc32``,
     ``law`` ("bytes"), ``shard``, ``slot`` (the row's place in its shard, without
     gaps), ``grown_shard`` (null: the map, not the key alone, decides) and
     ``virtual_slot``.  Repeated rows each get a place of their own."""
     spark = docs.sparkSession
+    map_folder = map_folder or run_folder(spark, "slot_map")
+    version, current = latest_map(spark, map_folder)
+    slots = len(current) or slots
     text = F.encode(F.col("text"), "UTF-8")
     records = written(
         docs.select(
@@ -99,7 +119,8 @@ def shard_documents(docs: DataFrame, shards: int, map_folder: str | None = None,
         ),
         "shard_records",
     )
-    shard_of = save_map(spark, map_folder or run_folder(spark, "slot_map"), 1, first_map(slot_bytes(records, slots), shards))
+    sizes = slot_bytes(records, slots)
+    shard_of = save_map(spark, map_folder, version + 1, edit_map(current, sizes, shards) if current else first_map(sizes, shards))
     # The map has one small row per slot.
     placed = records.join(F.broadcast(shard_of.select(F.col("slot").alias("virtual_slot"), "shard")), "virtual_slot")
     placed = running(placed, ["shard"], F.xxhash64("doc_id", "text_crc32"), F.lit(1), "slot")

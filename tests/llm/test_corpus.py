@@ -40,6 +40,13 @@ def test_map_edits_move_few_slots():
     assert set(sharding.edit_map(grown, sizes, 8)) == set(range(8))
 
 
+def test_stored_map_is_edited(spark, tmp_path):
+    docs, folder = documents(spark, some_texts(400)[:400]), str(tmp_path / "maps")
+    first, grown = ({r.doc_id: r.shard for r in sharding.shard_documents(docs, n, folder).collect()} for n in (4, 5))
+    assert sharding.latest_map(spark, folder)[0] == 2
+    assert set(grown.values()) == set(range(5)) and all(grown[i] in (s, 4) for i, s in first.items())
+
+
 def test_mix_meets_capped_targets(spark):
     r = random.Random(2)
     rows = [(i, "w " * r.randint(1, 20), "en", s, 0) for i, s in enumerate("a" * 300 + "b" * 300 + "c" * 20 + "d" * 200)]
