@@ -8,7 +8,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import jaccard_join, language_id, minhash, mixing, ngram_lm, packing, posting_lists, recompression, sharding, suffix_repeats
+from shelfwise.llm import (
+    exact_copies,
+    jaccard_join,
+    language_id,
+    minhash,
+    mixing,
+    ngram_lm,
+    packing,
+    periodic_runs,
+    posting_lists,
+    prefix_trie,
+    recompression,
+    sharding,
+    suffix_repeats,
+)
 from shelfwise.llm.rows import documents
 
 SHARDS = 24
@@ -69,3 +83,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return jaccard_join.near_duplicates(documents(spark, folder))
+
+
+def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, and which row of each stays."""
+    return exact_copies.find_copies(documents(spark, folder))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of
+    its text with one period of each."""
+    rows = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")))
+    return rows.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
