@@ -8,18 +8,19 @@ to the driver, so a dictionary may hold billions of labels.
 Dense codes need a global order, but no task sees all labels.  The distinct
 labels are counted, range-partitioned on the code order and sorted
 within each partition; each row takes its position inside its partition, the
-partition sizes (one small row per partition) give running offsets, and the
+partition sizes (one small row per partition) give offsets, and the
 code is offset + position.  Range boundaries are sampled, so the partitioned
 rows are checkpointed before both the positions and the sizes are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.session import ensure_checkpoint_dir, shuffle_partitions
 
+FREQUENT = 65_536  # labels whose codes are broadcast: a few MB
 _POSITION_BITS = 33  # monotonically_increasing_id = partition index << 33 | position
 
 
@@ -28,10 +29,12 @@ def dense_codes(
     order: list[Column],
     code: str = "code",
     partitions: int | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Add ``code``: the 0-based position of each row in ``order``, which must be
     a total order over the rows (for example frequency, then a unique label).  Codes
-    are longs; no task sees all rows."""
+    are longs; no task sees all rows.  With ``within``, a non-null column that comes
+    first in ``order``, codes start again at 0 for each of its few values."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
@@ -41,24 +44,16 @@ def dense_codes(
         .withColumn("_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    placed = placed.withColumn("_part", F.shiftright("_id", _POSITION_BITS)).withColumn(
-        "_pos", F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    )
-    # One row per range partition: bounded by the partition count, so the
-    # running sum may run in one task and the offsets may be broadcast.
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    return (
-        placed.join(F.broadcast(offsets), "_part")
-        .withColumn(code, F.col("_offset") + F.col("_pos"))
-        .drop("_id", "_part", "_pos", "_offset")
-    )
+    placed = placed.withColumns({"_part": F.shiftright("_id", _POSITION_BITS), "_group": F.lit("") if within is None else F.col(within)})
+    position = F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    # One row per range partition and group: bounded by the partition count.
+    sizes = placed.groupBy("_group", "_part").agg(F.min(position), F.count(F.lit(1))).collect()
+    shifts, before = [], {}
+    for group, part, first, size in sorted(map(tuple, sizes)):
+        shifts.append((group, part, before.get(group, 0) - first))
+        before[group] = before.get(group, 0) + size
+    offsets = spark.createDataFrame(shifts, "_group string, _part long, _shift long")
+    return placed.join(F.broadcast(offsets), ["_group", "_part"]).withColumn(code, position + F.col("_shift")).drop("_id", "_part", "_group", "_shift")
 
 
 def label_frequencies(rows: DataFrame, column: str) -> DataFrame:
@@ -82,8 +77,7 @@ def fit_dictionaries(rows: DataFrame, columns: list[str], partitions: int | None
 
     The values of all columns are stacked as ``(column, label)`` pairs, counted
     in one aggregation and coded in one range-partitioned pass ordered by column
-    first; each dictionary's codes restart at 0 by subtracting the first global
-    position of its column (one small row per column)."""
+    first."""
     stacked = rows.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("label")) for c in columns])
@@ -94,27 +88,37 @@ def fit_dictionaries(rows: DataFrame, columns: list[str], partitions: int | None
         .groupBy("column", "label")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
-    coded = dense_codes(
-        freq, [F.col("column").asc(), F.col("frequency").desc(), F.col("label").asc()], "_global", partitions
-    )
-    starts = coded.groupBy("column").agg(F.min("_global").alias("_start"))
-    coded = coded.join(F.broadcast(starts), "column").select(
-        "column", "label", "frequency", (F.col("_global") - F.col("_start")).cast("int").alias("code")
-    )
+    order = [F.col("column").asc(), F.col("frequency").desc(), F.col("label").asc()]
+    coded = dense_codes(freq, order, "code", partitions, within="column").withColumn("code", F.col("code").cast("int"))
     return {c: coded.where(F.col("column") == c).select("label", "frequency", "code") for c in columns}
 
 
+def _with_code(rows: DataFrame, column: str, dictionary: DataFrame, name: str) -> DataFrame:
+    """Add the code of ``column`` as ``name``; rows without one drop out.
+
+    Codes are in order of frequency.  So the first ``FREQUENT`` labels are those that
+    many rows may share; their codes are sent to every task, whatever the table's
+    size, and their rows need not meet in one place.  Any other label has at most one
+    row in ``FREQUENT``, so these are matched by a shuffle that no label can overload.
+    In it, rows that have their code already are spread by a hash of the whole row."""
+    label = F.col("label").cast(rows.schema[column].dataType)
+    frequent = dictionary.where(F.col("code") < FREQUENT).select(label.alias(column), F.col("code").alias(name))
+    rare = dictionary.where(F.col("code") >= FREQUENT).select(F.lit(True).alias("_rare"), F.col("label").alias("_label"), F.col("code").alias("_code"))
+    if rare.isEmpty():
+        return rows.join(F.broadcast(frequent), column)
+    found = rows.join(F.broadcast(frequent), column, "left").withColumn("_rare", F.col(name).isNull())
+    spread = F.xxhash64(*rows.columns).cast("string")
+    found = found.withColumn("_label", F.when(F.col("_rare"), F.col(column).cast("string")).otherwise(spread)).join(rare, ["_rare", "_label"], "left")
+    return found.withColumn(name, F.coalesce(name, "_code")).where(F.col(name).isNotNull()).drop("_rare", "_label", "_code")
+
+
 def encode(rows: DataFrame, dictionaries: dict[str, DataFrame], suffix: str = "_code") -> DataFrame:
     """Add ``<column><suffix>`` for each dictionary, keeping the original columns.
     Rows whose value has no code (null or unknown) drop out, as an indexer that
     skips invalid labels would do."""
     out = rows
     for column, dictionary in dictionaries.items():
-        out = out.join(
-            dictionary.select(F.col("label").alias(column), F.col("code").alias(column + suffix)),
-            column,
-            "inner",
-        )
+        out = _with_code(out, column, dictionary, column + suffix)
     return out.select(*rows.columns, *[c + suffix for c in dictionaries])
 
 

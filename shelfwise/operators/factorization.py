@@ -8,41 +8,39 @@ and fixed factors y_i on the other side, its factors are the unique
 the weighted-lambda objective of Zhou et al., "Large-scale Parallel
 Collaborative Filtering for the Netflix Prize" (2008).
 
-Two ways to train:
-
-* ``fit_als_mllib`` calls MLlib's ALS on integer codes.  It is the fastest on
-  ordinary data, but MLlib keeps all ratings of one block in one task, so one
-  entity holding a large share of the rows lands whole in one task.
-* ``fit_als_normal_equations`` alternates ``solve_side`` half-steps.  Each
-  half-step joins the rows to the fixed factors and deals them by even ranges,
-  so a hot reader is spread over tasks.  Each task sums ``y y^T`` and ``r y`` of a
-  reader's rows with BLAS and solves the 25-dimensional non-negative problem.
-
-``fit_als`` takes the method as an argument; the size of the data never decides.
-
-``solve_side`` is also the fold-in operator: given stored book factors it gives
-factors to readers without retraining the model.
+Each side's rows are dealt to blocks once and stay there.  A half-step sends every
+block the other side's factors that its rows name, and the block solves its
+entities.  An entity with more than ``PIECE_ROWS`` rows is dealt to several blocks in
+pieces; each block sums up its piece, and the small sums are added before the solve.
+So a reader with a third of all ratings spans many tasks, and all others are
+solved where they lie.
+
+``solve_side`` is one such half-step.  It is also the fold-in operator: given stored
+book factors it gives factors to readers without retraining the model.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from shelfwise.operators.blocks import block_numbers, block_of
 from shelfwise.session import ensure_checkpoint_dir
 
 RANK = 25
 MAX_ITER = 5
 REG_PARAM = 0.09
 SEED = 42
+BLOCK_ROWS = 250_000  # rating rows of a block; their factors take 50 MB at rank 25
+PIECE_ROWS = 32_768
+SOLVED_TOGETHER = 512
 
 
 def nnls_normal(a: np.ndarray, b: np.ndarray, max_iter: int | None = None) -> np.ndarray:
@@ -90,14 +88,17 @@ def nnls_many(grams: np.ndarray, rhs: np.ndarray, rounds: int = 25) -> np.ndarra
     that go on are solved one by one."""
     out = np.zeros_like(rhs)
     tol = 1e-12 * np.maximum(1.0, np.abs(rhs).max(axis=1))[:, None]
-    left, free = np.arange(len(rhs)), rhs > 0
+    left, free, diagonal = np.arange(len(rhs)), rhs > 0, np.arange(rhs.shape[1])
     for _ in range(rounds):
         if len(left) == 0:
             return out
         a, b = grams[left], rhs[left]
-        both = free[:, :, None] & free[:, None, :]
-        x = np.linalg.solve(np.where(both, a, 0.0) + np.eye(rhs.shape[1]) * ~free[:, :, None], (b * free)[:, :, None])[:, :, 0]
-        slope = (a @ x[:, :, None])[:, :, 0] - b
+        held = a * free[:, :, None]
+        held *= free[:, None, :]
+        held[:, diagonal, diagonal] += ~free  # a variable held at zero has an equation of its own
+        x = np.linalg.solve(held, (b * free)[:, :, None])
+        slope = (a @ x)[:, :, 0] - b
+        x = x[:, :, 0]
         wrong = np.where(free, x, slope) < -tol[left]
         done = ~wrong.any(axis=1)
         out[left[done]] = np.maximum(x[done], 0.0)
@@ -115,52 +116,143 @@ def _solve(sums: np.ndarray, reg: float) -> np.ndarray:
     return nnls_many(grams, sums[:, rank * rank : -1]).astype(np.float32)
 
 
-def _solve_runs(key_type: pa.DataType, reg: float):
-    """Sum and solve runs of rows with one key.  The first and the last run of a task may
-    go on in another task, so their sums are passed on instead."""
+def _deal(rows: DataFrame, key: str, other: str, name: str, numbers: Column) -> DataFrame:
+    """Add the block of each row as ``<name>``, and ``<name>_cut``: whether the rows of its
+    ``key`` are in pieces.  A piece holds the rows of some ``other`` keys."""
+    busy = rows.groupBy(F.col(key).alias("_busy")).agg(F.ceil(F.count(F.lit(1)) / PIECE_ROWS).alias("_pieces")).where("_pieces > 1")
+    piece = F.coalesce(F.pmod(F.xxhash64(other), F.col("_pieces")), F.lit(0))
+    return (
+        rows.join(busy, F.col(key) == F.col("_busy"), "left")
+        .withColumns({name: block_of(F.xxhash64(key, piece), numbers), f"{name}_cut": F.col("_pieces").isNotNull()})
+        .drop("_busy", "_pieces")
+    )
+
+
+def _pack(group: pa.Table) -> pa.Table:
+    """One row for a block: its entities' keys, where their rows begin, and for each row
+    the place of its partner among the block's partners, and its label.  ``starts`` has a
+    hash of each partner."""
+    key, partner = (group.column(c).combine_chunks().dictionary_encode() for c in ("_key", "_other"))
+    code, links = key.indices.to_numpy(), group.column("_link").to_numpy()
+    order, number = np.argsort(code, kind="stable"), len(key.dictionary)
+    cut, starts = np.zeros(number, bool), np.zeros(len(partner.dictionary), np.int64)
+    starts[partner.indices.to_numpy()] = group.column("_start").to_numpy()
+    cut[code] = group.column("_cut").to_numpy()
+    pairs = np.unique(code.astype(np.int64) << 32 | links)
+    lists = lambda values, ends: pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), values)
+    arrays = {
+        "bounds": np.concatenate([[0], np.cumsum(np.bincount(code, minlength=number))]),
+        "places": partner.indices.to_numpy()[order],
+        "labels": group.column("_label").to_numpy()[order],
+        "cut": cut,
+        "starts": starts,
+        "link_bounds": np.searchsorted(pairs, np.arange(number + 1) << 32),
+        "links": pairs.astype(np.int32),
+    }
+    return pa.table({
+        "_block": group.column("_block")[:1],
+        "keys": lists(key.dictionary, [number]),
+        "partners": lists(partner.dictionary, [len(partner.dictionary)]),
+        **{name: pa.array([np.ascontiguousarray(a).tobytes()], pa.binary()) for name, a in arrays.items()},
+    })
+
+
+def _blocks(dealt: DataFrame, key: str, other: str, label: str, name: str, link: str | None, blocks: int) -> DataFrame:
+    """The packed blocks of one side, one to a partition.  ``link`` names the column with
+    the block of the other side that needs a row's ``key``."""
+    kinds = [dealt.schema[c].dataType.simpleString() for c in (key, other)]
+    links = F.lit(0) if link is None else F.col(link)
+    rows = dealt.select(
+        F.col(name).alias("_block"), F.col(key).alias("_key"), F.col(other).alias("_other"),
+        F.col(label).cast("double").alias("_label"), F.col(f"{name}_cut").alias("_cut"), links.alias("_link"), F.xxhash64(other).alias("_start"),
+    )
+    schema = f"_block int, keys array<{kinds[0]}>, partners array<{kinds[1]}>, bounds binary, places binary, labels binary, cut binary, starts binary, link_bounds binary, links binary"
+    return rows.groupBy("_block").applyInArrow(_pack, schema).repartition(blocks, "_block")
+
+
+def start_vectors(hashes: np.ndarray, rank: int, seed: int) -> np.ndarray:
+    """Non-negative vectors of unit length, a pure function of the keys' hashes and ``seed``."""
+    mixed = (hashes.view(np.uint64)[:, None] + np.uint64(seed)) * (np.arange(1, rank + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
+    values = ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)) + 1.0
+    return values / np.sqrt((values * values).sum(axis=1, keepdims=True))
+
+
+def _half_step(side: DataFrame, sent: DataFrame | None, reg: float, rank: int = RANK, seed: int = SEED) -> DataFrame:
+    """Factors ``(_key, _features, _links)`` of a side's entities from the factors ``sent`` to its
+    blocks, as ``(_block, _key, _features)``, or from start vectors.  Rows whose partner
+    sent nothing don't count."""
+
+    def solve(block: pa.Table, factors: pa.Table | None) -> pa.Table:
+        keys, found, sums, links = [], [], [], []
+        if block.num_rows and (factors is None or factors.num_rows):
+            row = block.to_batches()[0]
+            names, partners = row.column("keys").flatten(), row.column("partners").flatten()
+            read = lambda name, kind: np.frombuffer(row.column(name)[0].as_buffer(), kind)
+            bounds, places, labels, cut = read("bounds", np.int64), read("places", np.int32), read("labels", np.float64), read("cut", bool)
+            link_bounds, link = read("link_bounds", np.int64), read("links", np.int32)
+            if factors is None:
+                sender, vectors = places, start_vectors(read("starts", np.int64), rank, seed)
+            else:
+                sender = pc.index_in(partners, value_set=factors.column("_key").combine_chunks()).fill_null(-1).to_numpy()[places]
+                vectors = factors.column("_features").combine_chunks().flatten().to_numpy().astype(np.float64).reshape(factors.num_rows, -1)
+            known = sender >= 0
+            if not known.all():
+                bounds = np.concatenate([[0], np.cumsum(known)])[bounds]
+                sender, labels = sender[known], labels[known]
+            for low in range(0, len(names), SOLVED_TOGETHER):
+                edge = bounds[low : low + SOLVED_TOGETHER + 1]
+                some = np.flatnonzero(np.diff(edge))
+                y, r = vectors[sender[edge[0] : edge[-1]]], labels[edge[0] : edge[-1]]
+                edge = edge - edge[0]
+                own = np.empty((len(some), y.shape[1] ** 2 + y.shape[1] + 1))
+                for k, (a, b) in enumerate(zip(edge[some].tolist(), edge[some + 1].tolist())):
+                    part = y[a:b]
+                    own[k, : -y.shape[1] - 1] = (part.T @ part).ravel()
+                    own[k, -y.shape[1] - 1 : -1] = r[a:b] @ part
+                own[:, -1] = np.diff(edge)[some]
+                whole = ~cut[low + some]
+                solved = iter(_solve(own[whole], reg))
+                keys.append(names.take(pa.array(low + some)))
+                found += [next(solved) if w else None for w in whole.tolist()]
+                sums += [None if w else s for s, w in zip(own, whole.tolist())]
+                links += [link[link_bounds[e] : link_bounds[e + 1]] for e in (low + some).tolist()]
+        return pa.table({
+            "_key": pa.chunked_array(keys, key_type), "_features": pa.array(found, pa.list_(pa.float32())),
+            "_sums": pa.array(sums, pa.list_(pa.float64())), "_links": pa.array(links, pa.list_(pa.int32())),
+        })
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, sums = batch.column("_features"), batch.column("_sums")
+            pieces = np.flatnonzero(sums.value_lengths().to_numpy())
+            if len(pieces):
+                total = np.array([np.sum(sums[i].as_py(), axis=0) for i in pieces.tolist()])
+                solved = pa.array(list(_solve(total, reg)), features.type)
+                place = np.arange(batch.num_rows)
+                place[pieces] = batch.num_rows + np.arange(len(pieces))
+                features = pa.concat_arrays([features, solved]).take(pa.array(place))
+            yield pa.RecordBatch.from_arrays([batch.column("_key"), features, batch.column("_links")], names=["_key", "_features", "_links"])
+
+    kind = side.schema["keys"].dataType.elementType
+    key_type = to_arrow_type(kind)
+    schema = f"_key {kind.simpleString()}, _features array<float>, _sums array<double>, _links array<int>"
+    if sent is None:
+        solved = side.groupBy("_block").applyInArrow(lambda block: solve(block, None), schema)
+    else:
+        solved = side.groupBy("_block").cogroup(sent.groupBy("_block")).applyInArrow(solve, schema)
+    # An entity has either its factors or one sum for each piece.
+    joined = solved.groupBy("_key").agg(
+        F.first("_features", ignorenulls=True).alias("_features"), F.collect_list("_sums").alias("_sums"), F.array_distinct(F.flatten(F.collect_list("_links"))).alias("_links")
+    )
+    return joined.mapInArrow(add_up, f"_key {kind.simpleString()}, _features array<float>, _links array<int>")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, sums, first, out = None, None, True, []
 
-        def close(last: bool = False) -> None:
-            out.append((key, sums, first or last))
+def _to_blocks(factors: DataFrame) -> DataFrame:
+    return factors.select(F.explode("_links").alias("_block"), "_key", "_features")
 
-        def batch_of(rows: list) -> pa.RecordBatch:
-            keys, found, edge = zip(*rows)
-            inner = [s for s, e in zip(found, edge) if not e]
-            solved = iter(_solve(np.array(inner), reg) if inner else ())
-            features = [None if e else next(solved) for e in edge]
-            parts = [s if e else None for s, e in zip(found, edge)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(keys, key_type), pa.array(features, pa.list_(pa.float32())), pa.array(parts, pa.list_(pa.float64()))],
-                names=["_key", "_features", "_sums"],
-            )
 
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            keys = np.array(batch.column("_key").to_pylist(), dtype=object)
-            factors = batch.column("_y").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(keys), -1)
-            ratings = batch.column("_r").to_numpy()
-            bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
-            for low, high in zip(bounds, bounds[1:]):
-                y = factors[low:high]
-                more = np.concatenate([(y.T @ y).ravel(), ratings[low:high] @ y, [high - low]])
-                if sums is not None and keys[low] == key:
-                    sums = sums + more
-                    continue
-                if sums is not None:
-                    close()
-                    first = False
-                key, sums = keys[low], more
-            if out:
-                yield batch_of(out)
-                out = []
-        if sums is not None:
-            close(last=True)
-            yield batch_of(out)
-
-    return run
+def _block_count(rows: DataFrame) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / BLOCK_ROWS))
 
 
 def solve_side(
@@ -179,43 +271,16 @@ def solve_side(
     ``rows`` holds ``(key, other, label)`` with repeats; rows whose ``other`` has
     no fixed factors are ignored (they neither count in n_u nor contribute).
     ``fixed`` holds ``(fixed_key or other, features)``.  Returns ``(key, features)``
-    with ``features`` an ``array<float>`` as long as the fixed factors.
+    with ``features`` an ``array<float>`` as long as the fixed factors."""
+    blocks = _block_count(rows)
+    dealt = _deal(rows.select(key, other, label), key, other, "_at", block_numbers(rows.sparkSession, blocks))
+    side = _blocks(dealt, key, other, label, "_at", None, blocks)
+    known = fixed.select(F.col(fixed_key or other).alias("_key"), F.col(features).alias("_features"))
+    sent = dealt.select(F.col("_at").alias("_block"), F.col(other).alias("_key")).distinct().join(known, "_key").select("_block", "_key", "_features")
+    return _half_step(side, sent, reg).select(F.col("_key").alias(key), F.col("_features").alias(features))
 
-    Joined rows are dealt by ranges of (key, other), which are even whatever the
-    keys: one with very many rows spans several tasks, and each of them passes on
-    one small sum."""
-    joined = rows.select(F.col(key).alias("_key"), F.col(other), F.col(label).cast("double").alias("_r")).join(
-        fixed.select(F.col(fixed_key or other).alias(other), F.col(features).alias("_y")), other, "inner"
-    )
-    kind = joined.schema["_key"].dataType
-    solved = (
-        joined.repartitionByRange("_key", other)
-        .sortWithinPartitions("_key")
-        .select("_key", "_r", "_y")
-        .mapInArrow(_solve_runs(to_arrow_type(kind), reg), f"_key {kind.simpleString()}, _features array<float>, _sums array<double>")
-    )
-
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def combine(parts: pd.Series) -> pd.Series:
-        return pd.Series([_solve(np.sum(list(p), axis=0)[None], reg)[0] if len(p) else None for p in parts])
-
-    # A key has either its factors or one sum per task that held its rows.
-    merged = solved.groupBy("_key").agg(F.first("_features", ignorenulls=True).alias("_features"), F.collect_list("_sums").alias("_sums"))
-    return merged.select(F.col("_key").alias(key), F.coalesce("_features", combine("_sums")).alias(features))
-
-
-def _initial_factors(keys: DataFrame, key: str, rank: int, seed: int) -> DataFrame:
-    """Repeatable non-negative start vectors of unit length, a pure function of
-    (seed, key, position), so they do not depend on the partition layout."""
-    raw = F.transform(
-        F.sequence(F.lit(0), F.lit(rank - 1)),
-        lambda i: (F.pmod(F.xxhash64(F.lit(seed), F.col(key), i), F.lit(1 << 24)) + 1).cast("double"),
-    )
-    norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v * v))
-    return keys.select(F.col(key), F.transform(raw, lambda v: (v / norm).cast("float")).alias("features"))
 
-
-def fit_als_normal_equations(
+def fit_als(
     rows: DataFrame,
     user: str,
     item: str,
@@ -225,77 +290,23 @@ def fit_als_normal_equations(
     reg: float = REG_PARAM,
     seed: int = SEED,
 ) -> tuple[DataFrame, DataFrame]:
-    """Alternating half-steps from repeatable start vectors: in each pass item
-    factors from user factors, then user factors from item factors, so the
-    returned user factors are the exact minimizers for the returned item
-    factors.  Each half-step result is checkpointed to cut the lineage.
-    Returns ``(user_factors, item_factors)`` keyed by ``user`` and ``item``."""
+    """Train factors: ``(user_factors, item_factors)`` as ``(user|item, features)``.
+
+    In each pass item factors are solved from user factors, then user factors from
+    item factors, so the returned user factors are the exact minimizers for the
+    returned item factors.  Keys may be of any type."""
     ensure_checkpoint_dir(rows.sparkSession)
-    data = rows.select(user, item, label).persist()
-    users = _initial_factors(data.select(user).distinct(), user, rank, seed).checkpoint()
-    items = None
+    data = rows.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(label).alias("_r")).persist()
+    blocks = _block_count(data)
+    numbers = block_numbers(rows.sparkSession, blocks)
+    dealt = _deal(_deal(data, "_u", "_i", "_ub", numbers), "_i", "_u", "_ib", numbers).persist()
+    users = _blocks(dealt, "_u", "_i", "_r", "_ub", "_ib", blocks).persist()
+    items = _blocks(dealt, "_i", "_u", "_r", "_ib", "_ub", blocks).persist()
+    sent = None
     for _ in range(max_iter):
-        items = solve_side(data, users, item, user, label, reg).checkpoint()
-        users = solve_side(data, items, user, item, label, reg).checkpoint()
-    data.unpersist()
-    return users, items
-
-
-def fit_als_mllib(
-    rows: DataFrame,
-    user: str,
-    item: str,
-    label: str = "label",
-    rank: int = RANK,
-    max_iter: int = MAX_ITER,
-    reg: float = REG_PARAM,
-    seed: int = SEED,
-    blocks: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """MLlib ALS on integer ``user``/``item`` codes.  Returns
-    ``(user_factors, item_factors)`` as ``(user|item, features)``."""
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    nblocks = blocks or max(2, spark.sparkContext.defaultParallelism)
-    als = ALS(
-        rank=rank,
-        maxIter=max_iter,
-        regParam=reg,
-        nonnegative=True,
-        implicitPrefs=False,
-        userCol=user,
-        itemCol=item,
-        ratingCol=label,
-        coldStartStrategy="drop",
-        seed=seed,
-        numUserBlocks=nblocks,
-        numItemBlocks=nblocks,
-    )
-    model = als.fit(rows.select(user, item, F.col(label).cast("float").alias(label)))
-    users = model.userFactors.select(F.col("id").alias(user), "features")
-    items = model.itemFactors.select(F.col("id").alias(item), "features")
-    return users, items
-
-
-def fit_als(
-    rows: DataFrame,
-    user: str,
-    item: str,
-    label: str = "label",
-    rank: int = RANK,
-    max_iter: int = MAX_ITER,
-    reg: float = REG_PARAM,
-    seed: int = SEED,
-    method: str = "mllib",
-    blocks: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Train factors with ``method`` 'mllib' or 'normal_equations'.
-
-    MLlib holds one user's or item's ratings in one task; the normal equations
-    spread them.  The caller chooses; the size of the data never does.  ``user``
-    and ``item`` must be integer codes for MLlib."""
-    if method == "mllib":
-        return fit_als_mllib(rows, user, item, label, rank, max_iter, reg, seed, blocks)
-    if method == "normal_equations":
-        return fit_als_normal_equations(rows, user, item, label, rank, max_iter, reg, seed)
-    raise ValueError(f"unknown training method {method!r}")
+        item_factors = _half_step(items, sent, reg, rank, seed).checkpoint()
+        user_factors = _half_step(users, _to_blocks(item_factors), reg).checkpoint()
+        sent = _to_blocks(user_factors)
+    for held in (data, dealt, users, items):
+        held.unpersist()
+    return tuple(f.select(F.col("_key").alias(name), F.col("_features").alias("features")) for f, name in ((user_factors, user), (item_factors, item)))

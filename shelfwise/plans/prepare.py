@@ -12,7 +12,7 @@ from shelfwise.operators import interactions as inter
 from shelfwise.operators.reports import distinct_events
 from shelfwise.operators.split import hash_split, random_split
 from shelfwise.operators.validation import validate_books, validate_ratings
-from shelfwise.session import run_folder
+from shelfwise.session import ensure_checkpoint_dir, run_folder
 from shelfwise.sources.tables import read_table
 
 SPLIT_SEED = 42
@@ -68,15 +68,24 @@ def fitted_dictionaries(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     return dicts.fit_dictionaries(project_interactions(spark, data_dir), ["user", "item", "rating"])
 
 
-def dictionary_encode(spark: SparkSession, data_dir: str, dictionaries: dict[str, DataFrame] | None = None) -> DataFrame:
+def written_once(rows: DataFrame) -> DataFrame:
+    """Interaction rows that several steps read, dealt out evenly and written to the
+    checkpoint folder instead of being joined for each."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.repartition("user", "item").checkpoint()
+
+
+def dictionary_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid interaction rows with user_code, item_code and rating_code."""
-    d = dictionaries or fitted_dictionaries(spark, data_dir)
-    return dicts.encode(drop_invalid_labels(spark, data_dir), d)
+    rows = written_once(project_interactions(spark, data_dir))
+    return dicts.encode(inter.drop_invalid_labels(rows), dicts.fit_dictionaries(rows, ["user", "item", "rating"]))
 
 
 def distinct_item_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct book label of the encoded rows with its code."""
-    return dictionary_encode(spark, data_dir).select("item", "item_code").distinct()
+    """Each book of the valid interaction rows with its code in the book dictionary."""
+    rows = written_once(project_interactions(spark, data_dir))
+    books = dicts.fit_dictionary(rows, "item").select(F.col("label").alias("item"), F.col("code").alias("item_code"))
+    return books.join(inter.drop_invalid_labels(rows).select("item").distinct(), "item", "left_semi")
 
 
 def dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:

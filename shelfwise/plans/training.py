@@ -8,7 +8,7 @@ is the rating value (the rating text, trimmed, read as a decimal number); the
 ``label='rating_code'`` mode learns the rating-label dictionary codes instead,
 which is what an indexer applied to the rating column produces.
 
-Dictionaries are fitted before the split and stored with the factors, so a
+Dictionaries cover all interaction rows and are stored with the factors, so a
 reader or book keeps its code for as long as the bundle is used.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,9 @@ from shelfwise.operators.interactions import drop_invalid_labels, interactions,
 from shelfwise.operators.scoring import predict, top_k
 from shelfwise.operators.split import hash_split
 from shelfwise.plans.evaluation import stored_model_metrics
-from shelfwise.plans.prepare import fitted_dictionaries, ingest_books, ingest_ratings, project_interactions, train_test_split
+from shelfwise.plans.prepare import fitted_dictionaries, ingest_books, ingest_ratings, project_interactions, train_test_split, written_once
 from shelfwise.plans.recommend import TOP_K, catalogue_titles, most_active_reader, one_reader_top_k
-from shelfwise.session import ensure_checkpoint_dir, job_folder, run_folder
+from shelfwise.session import job_folder, run_folder
 from shelfwise.sources.bundle import BundleError, load_bundle, save_bundle
 from shelfwise.sources.csv import read_csv_with_header
 from shelfwise.sources.tables import files_fingerprint, read_table
@@ -52,67 +53,42 @@ DEFAULT_PARAMS = {
 class TrainedModel:
     reader_factors: DataFrame  # user_id, features
     book_factors: DataFrame  # isbn, features
-    dictionaries: dict[str, DataFrame]  # user, item, rating -> label, frequency, code
     params: dict
+    rows: DataFrame  # user, item, rating
     split_rows: DataFrame  # user, item, rating, split, label
 
+    @cached_property
+    def dictionaries(self) -> dict[str, DataFrame]:
+        """For user, item and rating: label, frequency, code."""
+        return dicts.fit_dictionaries(self.rows, ["user", "item", "rating"])
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _labelled(rows: DataFrame, label: str, rating_dictionary: DataFrame) -> DataFrame:
+def _labelled(rows: DataFrame, label: str, interactions: DataFrame) -> DataFrame:
     if label == "value":
         return rows.withColumn("label", decimal_label("rating")).where(F.col("label").isNotNull())
     if label == "rating_code":
-        codes = rating_dictionary.select(F.col("label").alias("rating"), F.col("code").cast("double").alias("label"))
-        return rows.join(codes, "rating", "inner").select(*rows.columns, "label")
+        return dicts.encode(rows, {"rating": dicts.fit_dictionary(interactions, "rating")}).withColumn("label", F.col("rating_code").cast("double")).drop("rating_code")
     raise ValueError(f"unknown label mode {label!r}")
 
 
-def train_model(spark: SparkSession, data_dir: str, params: dict | None = None, method: str = "mllib") -> TrainedModel:
+def train_model(spark: SparkSession, data_dir: str, params: dict | None = None) -> TrainedModel:
     """``train_on`` the interaction rows of a data folder."""
-    return train_on(project_interactions(spark, data_dir), params, method)
-
+    return train_on(project_interactions(spark, data_dir), params)
 
-def train_on(rows: DataFrame, params: dict | None = None, method: str = "mllib") -> TrainedModel:
-    """Fit dictionaries, split, and train factors on the training rows of
-    ``(user, item, rating)``.
 
-    The joined rows feed the dictionaries, the split and the evaluation, so they
-    are dealt out evenly and written once to the checkpoint folder instead of being
-    joined for each."""
+def train_on(rows: DataFrame, params: dict | None = None) -> TrainedModel:
+    """Split the rows of ``(user, item, rating)`` and train factors on the training share."""
     p = {**DEFAULT_PARAMS, **(params or {})}
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.repartition("user", "item").checkpoint()
-    dictionaries = dicts.fit_dictionaries(rows, ["user", "item", "rating"])
+    rows = written_once(rows)
     split = hash_split(drop_invalid_labels(rows), seed=p["split_seed"], train_share=p["train_share"])
-    split_rows = _labelled(split, p["label"], dictionaries["rating"])
-    train = dicts.encode(split_rows.where(F.col("split") == "train"), {"user": dictionaries["user"], "item": dictionaries["item"]})
-    # The reader frequencies sum to the number of interaction rows, which sizes
-    # the factor blocks.
-    n_rows = int(dictionaries["user"].agg(F.sum("frequency")).first()[0] or 0)
-    users, items = fit_als(
-        train,
-        "user_code",
-        "item_code",
-        "label",
-        rank=p["rank"],
-        max_iter=p["max_iter"],
-        reg=p["reg_param"],
-        seed=p["seed"],
-        method=method,
-        blocks=factor_blocks(n_rows),
-    )
-    reader_factors = dicts.decode(users, dictionaries["user"], "user_code", "user_id").select("user_id", "features")
-    book_factors = dicts.decode(items, dictionaries["item"], "item_code", "isbn").select("isbn", "features")
-    return TrainedModel(reader_factors, book_factors, dictionaries, p, split_rows)
-
-
-def factor_blocks(n_rows: int, rows_per_block: int = 100_000) -> int:
-    """Blocks per side for training: about ``rows_per_block`` ratings per block,
-    at least 2."""
-    return max(2, -(-n_rows // rows_per_block))
+    split_rows = _labelled(split, p["label"], rows)
+    train = split_rows.where(F.col("split") == "train")
+    users, items = fit_als(train, "user", "item", "label", rank=p["rank"], max_iter=p["max_iter"], reg=p["reg_param"], seed=p["seed"])
+    return TrainedModel(users.withColumnRenamed("user", "user_id"), items.withColumnRenamed("item", "isbn"), p, rows, split_rows)
 
 
 def as_kind_rows(reader_factors: DataFrame, book_factors: DataFrame) -> DataFrame:
@@ -122,15 +98,15 @@ def as_kind_rows(reader_factors: DataFrame, book_factors: DataFrame) -> DataFram
     )
 
 
-def als_fit(spark: SparkSession, data_dir: str, method: str = "mllib") -> DataFrame:
+def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors trained on the rating values of the training rows."""
-    m = train_model(spark, data_dir, method=method)
+    m = train_model(spark, data_dir)
     return as_kind_rows(m.reader_factors, m.book_factors)
 
 
-def als_fit_rating_codes(spark: SparkSession, data_dir: str, method: str = "mllib") -> DataFrame:
+def als_fit_rating_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors trained on rating-label codes (the commonest rating text is 0)."""
-    m = train_model(spark, data_dir, params={"label": "rating_code"}, method=method)
+    m = train_model(spark, data_dir, params={"label": "rating_code"})
     return as_kind_rows(m.reader_factors, m.book_factors)
 
 
@@ -162,12 +138,12 @@ def store_model(spark: SparkSession, model: TrainedModel, metrics: DataFrame, pa
     return save_bundle(spark, path, parts, params=model.params, overwrite=overwrite, fingerprint=fingerprint)
 
 
-def train_evaluate_report(spark: SparkSession, data_dir: str, bundle_path: str | None = None, method: str = "mllib") -> DataFrame:
+def train_evaluate_report(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Train on the training share, score the held-out rows and report
     n_test, n_scored, rmse, accuracy and one_minus_rmse.  The metrics are stored
     in the model bundle with the factors, dictionaries and parameters."""
     path = bundle_path or run_folder(spark, "train_evaluate_report")
-    model = train_model(spark, data_dir, method=method)
+    model = train_model(spark, data_dir)
     store_model(spark, model, model_metrics(model), path)
     return load_bundle(spark, path).part("metrics")
 
@@ -192,7 +168,7 @@ def _digest(params: dict, data: str) -> str:
     return hashlib.sha256((json.dumps(params, sort_keys=True) + "|" + data).encode("utf-8")).hexdigest()
 
 
-def load_or_train(spark: SparkSession, data_dir: str, path: str, params: dict | None = None, method: str = "mllib"):
+def load_or_train(spark: SparkSession, data_dir: str, path: str, params: dict | None = None):
     """Reuse the bundle at ``path`` when it is complete and was made from the same
     data and settings; otherwise train, evaluate and store a new version.
     Returns ``(bundle, trained)``."""
@@ -210,7 +186,7 @@ def load_or_train(spark: SparkSession, data_dir: str, path: str, params: dict |
     except BundleError:
         pass
     content = content or _digest(p, data_fingerprint(spark, data_dir))
-    model = train_model(spark, data_dir, p, method=method)
+    model = train_model(spark, data_dir, p)
     store_model(spark, model, model_metrics(model), path, fingerprint=f"{files}:{content}", overwrite=True)
     return load_bundle(spark, path), True
 

@@ -88,6 +88,19 @@ def test_extend_keeps_codes(spark):
     assert got == {"a": (0, False), "b": (1, False), "e": (2, True), "c": (3, True), "d": (4, True)}
 
 
+@pytest.mark.parametrize("frequent", [0, 3, 65_536])
+def test_encoding_is_the_same_however_many_labels_are_frequent(spark, monkeypatch, frequent):
+    monkeypatch.setattr(D, "FREQUENT", frequent)
+    rng = random.Random(4)
+    data = [(rng.choice(["0", "0", "0", str(rng.randrange(40)), None]), i) for i in range(2000)]
+    rows = spark.createDataFrame(data, "rating string, n int")
+    dictionary = D.fit_dictionary(rows, "rating")
+    codes = {r.label: r.code for r in dictionary.collect()}
+    unknown = spark.createDataFrame([("never seen", -1)], rows.schema)
+    got = sorted(tuple(r) for r in D.encode(rows.union(unknown), {"rating": dictionary}).collect())
+    assert got == sorted((v, n, codes[v]) for v, n in data if v is not None)
+
+
 def test_encode_and_decode(tables):
     ratings, books, readers = tables
     rows = I.drop_invalid_labels(I.interactions(ratings, books, readers))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import factorization
 from shelfwise.operators.factorization import fit_als, nnls_many, nnls_normal, solve_side
 
 
@@ -77,10 +78,11 @@ def _planted(spark):
     return spark.createDataFrame(rows, "user int, item int, label double")
 
 
-@pytest.mark.parametrize("method", ["mllib", "normal_equations"])
-def test_training_learns_planted_ratings(spark, method):
+@pytest.mark.parametrize("piece_rows", [32_768, 10])  # in pieces, every entity is solved from sums
+def test_training_learns_planted_ratings(spark, monkeypatch, piece_rows):
+    monkeypatch.setattr(factorization, "PIECE_ROWS", piece_rows)
     df = _planted(spark)
-    users, items = fit_als(df, "user", "item", "label", method=method, rank=8, max_iter=5, seed=1)
+    users, items = fit_als(df, "user", "item", "label", rank=8, max_iter=5, seed=1)
     pred = (
         df.join(users.withColumnRenamed("features", "x"), "user")
         .join(items.withColumnRenamed("features", "y"), "item")
