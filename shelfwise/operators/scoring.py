@@ -93,20 +93,78 @@ def _best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.
     return row[best], column[best], rank[best]
 
 
+class SkippingBlock:
+    """Right rows in an order that lets most of them be skipped.
+
+    Factors are non-negative, so all vectors share a direction, and most of a score
+    comes from the two parts along it.  What is left of a score is at most the product
+    of the lengths across it (Cauchy-Schwarz).  Rows are sorted by their part along the
+    direction and cut into segments.  The first segments give each left row k good
+    scores; of the others, only those are multiplied whose best possible score reaches
+    the k-th of these.
+
+    ``reach`` scales the part across the direction: with 1 nothing is missed.  Vectors
+    seldom point exactly the same way, so a smaller ``reach`` skips more and misses
+    little.  Candidates are then also picked in single precision; scores stay exact."""
+
+    SEGMENT = 4096
+
+    def __init__(self, block: np.ndarray, reach: float):
+        self.direction = block.mean(axis=0) / max(1e-300, np.linalg.norm(block.mean(axis=0)))
+        along, across = self._parts(block)
+        self.order = np.argsort(-along, kind="stable")
+        self.block, self.reach = block, reach
+        self.rows = block[self.order].astype(np.float64 if reach >= 1 else np.float32)
+        starts = np.arange(0, len(block), self.SEGMENT)
+        self.starts, self.highest = starts, along[self.order][starts]
+        self.lowest = np.minimum.reduceat(along[self.order], starts)
+        self.across = np.maximum.reduceat(across[self.order], starts)
+
+    def _parts(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        along = vectors @ self.direction
+        return along, np.sqrt(np.maximum(0.0, np.einsum("ij,ij->i", vectors, vectors) - along * along))
+
+    def best_cells(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Row, column, score and 1-based rank of each row's k best cells, ties by column."""
+        head = max(1, math.ceil(4 * k / self.SEGMENT)) * self.SEGMENT
+        quick = vectors.astype(self.rows.dtype)
+        scores = quick @ self.rows[:head].T
+        least = np.partition(scores, -k, axis=1)[:, -k] if k < scores.shape[1] else np.full(len(vectors), -np.inf)
+        row, column = np.nonzero(scores >= least[:, None])
+        found = [(row, column)]
+        along, across = self._parts(vectors)
+        for i in range(head // self.SEGMENT, len(self.starts)):
+            possible = np.maximum(along * self.highest[i], along * self.lowest[i]) + self.reach * across * self.across[i]
+            open_ = np.flatnonzero(possible * (1 + 1e-9) >= least)
+            if len(open_):
+                scores = quick[open_] @ self.rows[self.starts[i] : self.starts[i] + self.SEGMENT].T
+                row, column = np.nonzero(scores >= least[open_, None])
+                found.append((open_[row], column + self.starts[i]))
+        row, column = (np.concatenate(x) for x in zip(*found))
+        column = self.order[column]
+        score = np.einsum("ij,ij->i", vectors[row], self.block[column])
+        order = np.lexsort((column, -score, row))
+        row, column, score = row[order], column[order], score[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+        best = rank <= k
+        return row[best], column[best], score[best], rank[best]
+
+
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     features = rows.column("_f")
     features = features.combine_chunks() if isinstance(features, pa.ChunkedArray) else features
     return features.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows.num_rows, -1)
 
 
-def _rank_against_blocks(k: int):
-    """Rank left rows against the right block of their task.
+def _rank_against_blocks(k: int, reach: float | None):
+    """Rank left rows against the right block of their task, in full or, with ``reach``,
+    skipping parts of it.
 
     Rows come sorted by task; within a task first the right rows in key order, then
     each left row after its excluded pairs."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, held, keys, block, waiting = None, [], None, None, None
+        task, held, keys, block, waiting, skipping = None, [], None, None, None, None
         for batch in batches:
             tasks = batch.column("_task").to_numpy()
             bounds = [0, *(np.flatnonzero(np.diff(tasks)) + 1), len(tasks)]
@@ -125,6 +183,7 @@ def _rank_against_blocks(k: int):
                     table = pa.Table.from_batches(held)
                     keys, block = table.column("_rk").combine_chunks(), _matrix(table)
                     held = held[:1]
+                    skipping = None if reach is None else SkippingBlock(block, reach)
                 if (kind == EXCLUDED).any():
                     more = pa.Table.from_batches([part.filter(pa.array(kind == EXCLUDED))]).select(["_lk", "_rk"])
                     waiting = more if waiting is None else pa.concat_tables([waiting, more])
@@ -139,14 +198,18 @@ def _rank_against_blocks(k: int):
                     column = pc.index_in(waiting.column("_rk").filter(here), value_set=keys)
                     masked_row, masked_column = row.filter(here).to_numpy(), column.to_numpy()
                     waiting = waiting.filter(pc.invert(here))
-                step = max(1, SCORE_CHUNK_BYTES // (8 * len(keys)))
+                step = max(1, SCORE_CHUNK_BYTES // (8 * (len(keys) if skipping is None else 4 * SkippingBlock.SEGMENT)))
                 for start in range(0, len(vectors), step):
-                    scores = vectors[start : start + step] @ block.T
-                    cells = (masked_row >= start) & (masked_row < start + step)
-                    scores[masked_row[cells] - start, masked_column[cells]] = -np.inf
-                    row, column, rank = _best_cells(scores, k)
+                    if skipping is not None:
+                        row, column, score, rank = skipping.best_cells(vectors[start : start + step], k)
+                    else:
+                        scores = vectors[start : start + step] @ block.T
+                        cells = (masked_row >= start) & (masked_row < start + step)
+                        scores[masked_row[cells] - start, masked_column[cells]] = -np.inf
+                        row, column, rank = _best_cells(scores, k)
+                        score = scores[row, column]
                     yield pa.RecordBatch.from_arrays(
-                        [names.take(pa.array(row + start)), keys.take(pa.array(column)), pa.array(scores[row, column]), pa.array(rank.astype(np.int32))],
+                        [names.take(pa.array(row + start)), keys.take(pa.array(column)), pa.array(score), pa.array(rank.astype(np.int32))],
                         names=["_lk", "_rk", "score", "_rank"],
                     )
 
@@ -164,13 +227,15 @@ def top_k(
     left_block_rows: int | None = None,
     right_block_rows: int = BLOCK_ROWS,
     sizes: tuple[int, int] | None = None,
+    reach: float = 1.0,
 ) -> DataFrame:
     """For each row of ``left``, the ``k`` rows of ``right`` with the highest dot
     product, ties by right key ascending.  Both keys must be unique.
 
     ``exclude`` holds ``(left_key, right_key)`` pairs that may not be returned.
     ``sizes`` may give upper bounds of the two row counts when the caller knows
-    them; they only size the blocks.  Returns ``(left_key, rank, right_key,
+    them; they only size the blocks.  A ``reach`` below 1 trades completeness for speed
+    (see ``SkippingBlock``; not with ``exclude``).  Returns ``(left_key, rank, right_key,
     score)`` with rank 1..min(k, eligible)."""
     n_left, n_right = sizes if sizes is not None else (left.count(), right.count())
     blocks = max(1, math.ceil(n_right / right_block_rows))
@@ -209,7 +274,7 @@ def top_k(
     scored = (
         rows.repartitionById(blocks * slices, F.col("_task"))
         .sortWithinPartitions("_task", F.col("_lk").asc_nulls_first(), "_kind", "_rk")
-        .mapInArrow(_rank_against_blocks(k), "_lk string, _rk string, score double, _rank int")
+        .mapInArrow(_rank_against_blocks(k, reach if exclude is None else None), "_lk string, _rk string, score double, _rank int")
     )
     if blocks > 1:
         w = Window.partitionBy("_lk").orderBy(F.col("score").desc(), F.col("_rk").asc())

@@ -24,6 +24,7 @@ from shelfwise.sources.bundle import load_bundle, save_bundle
 from shelfwise.sources.tables import read_table
 
 TOP_K = 20
+APPROXIMATE_REACH = 0.85  # misses about one book in a thousand
 
 
 class NoRecommendations(ValueError):
@@ -122,11 +123,10 @@ def topk_excluding_rated(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
     )
 
 
-def approx_topk_all_readers(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Per-reader top k for serving at full scale.  The blocked scorer is exact,
-    so every returned book is correct; the entry point exists so that a faster
-    candidate-pruning scorer can replace it without changing callers."""
-    return topk_all_readers(spark, data_dir, k)
+def approx_topk_all_readers(spark: SparkSession, data_dir: str, k: int = TOP_K, reach: float = APPROXIMATE_REACH) -> DataFrame:
+    """Per-reader top k for serving at full scale: books whose score is unlikely to be
+    among the best are skipped.  Returned scores are exact; a few books may be missed."""
+    return top_k(_t(spark, data_dir, "reader_factors"), _t(spark, data_dir, "book_factors"), k, "user_id", "isbn", reach=reach)
 
 
 def unit_factors(factors: DataFrame, key: str, features: str = "features") -> DataFrame:

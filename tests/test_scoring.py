@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 
 from shelfwise.operators import metrics as M
+from shelfwise.operators import scoring
 from shelfwise.operators.scoring import flatten, nest, predict, top_k, top_k_for_vector
+from shelfwise.plans import recommend
+from shelfwise.sources.tables import read_table
 
 
 def test_pair_predictions_and_metrics(spark):
@@ -104,3 +107,32 @@ def test_similar_books_match_brute_force(spark, scratch):
         assert all(round(float(x @ unit[other]), 9) == s for _, other, s in mine)
         assert [r for r, _, _ in mine] == [1, 2, 3, 4, 5] and isbn not in {o for _, o, _ in mine}
     assert "zero" not in got
+
+
+@pytest.mark.parametrize("k", [1, 20, 500])
+def test_skipping_misses_nothing_at_full_reach(monkeypatch, k):
+    monkeypatch.setattr(scoring.SkippingBlock, "SEGMENT", 32)
+    r = np.random.default_rng(k)
+    right, left = r.integers(0, 5, (400, 6)) / 4.0, r.integers(0, 5, (50, 6)) / 4.0
+    right[7] = left[3] = 0
+    scores = left @ right.T
+    row, column, rank = scoring._best_cells(scores.copy(), k)
+    found = scoring.SkippingBlock(right, 1.0).best_cells(left, k)
+    assert [x.tolist() for x in found] == [x.tolist() for x in (row, column, scores[row, column], rank)]
+
+
+def test_approximate_lists_keep_their_limits(spark, data_root):
+    """At least 95% of the books, and 14 of every reader's 20, score no less than the exact 20th."""
+    folder = str(data_root / "sf0.01")
+    readers, books = (read_table(spark, folder, name).toPandas() for name in ("reader_factors", "book_factors"))
+    scores = np.stack(readers.features).astype(float) @ np.stack(books.features).astype(float).T
+    least = dict(zip(readers.user_id, np.partition(scores, -20, axis=1)[:, -20]))
+    place = {isbn: i for i, isbn in enumerate(books.isbn)}
+    row = {user: i for i, user in enumerate(readers.user_id)}
+    found = recommend.approx_topk_all_readers(spark, folder).toPandas()
+    assert (found.groupby("user_id").size() == 20).all() and set(found.user_id) == set(readers.user_id)
+    assert (found.score == scores[found.user_id.map(row), found.isbn.map(place)]).all()
+    good = found.score >= found.user_id.map(least)
+    assert good.mean() >= 0.95 and good.groupby(found.user_id).sum().min() >= 14
+    ordered = found.sort_values(["user_id", "score", "isbn"], ascending=[True, False, True])
+    assert (ordered["rank"] == ordered.groupby("user_id").cumcount() + 1).all()
