@@ -10,6 +10,8 @@ from shelfwise.functions.columns import (
     isbn_normal_form,
     round_half_away,
     seeded_bucket,
+    utc_date,
+    utc_hour,
     whole_rating,
 )
 
@@ -22,5 +24,7 @@ __all__ = [
     "isbn_normal_form",
     "round_half_away",
     "seeded_bucket",
+    "utc_date",
+    "utc_hour",
     "whole_rating",
 ]

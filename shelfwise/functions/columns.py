@@ -75,3 +75,13 @@ def display_line(title: Column | str, isbn: Column | str, rank: Column | str | N
     if rank is None:
         return body
     return F.concat(_col(rank).cast("string"), F.lit(". "), body)
+
+
+def utc_date(time: Column | str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
+
+
+def utc_hour(time: Column | str) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(time)) / 3600) * 3600)

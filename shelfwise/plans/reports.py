@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import isbn_normal_form
+from shelfwise.functions import isbn_normal_form, utc_date
 from shelfwise.operators import reports as R
 from shelfwise.operators import sketches as S
 from shelfwise.operators.validation import valid_ratings, validate_events
@@ -101,7 +101,7 @@ def rating_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC month of the rating feed: ratings, mean explicit rating and share of
     implicit ones.  A shift in either says that the model is due for retraining."""
     rated = validate_events(R.distinct_events(_t(spark, data_dir, "rating_events"))).where(F.col("rating").isNotNull())
-    return rated.groupBy(F.trunc("event_time", "month").alias("month")).agg(
+    return rated.groupBy(F.trunc(utc_date("event_time"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.avg(F.when(F.col("rating") > 0, F.col("rating"))).alias("mean_explicit"),
         F.avg((F.col("rating") == 0).cast("double")).alias("implicit_share"),

@@ -6,8 +6,12 @@ import os
 import shutil
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfwise.streaming import feed
+from shelfwise.functions import utc_date, utc_hour
+from shelfwise.streaming import changelog, feed
 
 T0 = dt.datetime(2024, 3, 1, 10, 15)
 SCHEMA = "event_id long, user_id string, isbn string, book_rating string, op string, event_time timestamp, received_at timestamp, source string"
@@ -110,6 +114,61 @@ def test_fold_in_new_readers(spark, scratch):
     assert got == {"u1": [round(7 / 1.18, 5), round(10 / 1.18, 5)], "u4": [round(2 / 1.09, 5), 0.0]}
 
 
+def test_refreshed_lists_follow_new_ratings(spark, scratch):
+    def table(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    factors = "features array<float>"
+    books = table([("b1", [1.0, 0.0]), ("b2", [0.0, 1.0]), ("b3", [0.5, 0.5])], f"isbn string, {factors}")
+    titles = table([("b1", "One"), ("b2", None)], "isbn string, title string")
+    before = table([("u1", "b2", 4), ("u2", "b1", 3), ("u2", "b2", 8), ("u9", "b1", 9)], "user_id string, isbn string, rating int")
+    published = table([("u3", 1, "b3", "Old", 1.0), ("u9", 1, "b1", "Old", 2.0)], "user_id string, rank int, isbn string, title string, score double")
+    readers = table([("u1",), ("u2",), ("u3",), ("u9",)], "user_id string")
+    out = _run_twice(
+        spark,
+        scratch,
+        lambda src, o: feed.refresh_lists(
+            spark, src, o, before, readers, books, books.where("isbn != 'b3'"), titles, published, k=2, pattern="feed-*.parquet", max_files_per_trigger=1
+        ),
+    )
+    got = {(r.user_id, r.rank): (r.isbn, r.title, round(r.score, 4)) for r in out.collect()}
+    # u1 ends with b1 = 7 and b2 = 10; u2's b2 was removed; u3 has no rating left; u4 is not registered.
+    assert got == {
+        ("u1", 1): ("b2", None, round(10 / 1.18, 4)),
+        ("u1", 2): ("b1", "One", round(7 / 1.18, 4)),
+        ("u2", 1): ("b1", "One", round(3 / 1.09, 4)),
+        ("u2", 2): ("b2", None, 0.0),
+        ("u3", 1): ("b3", "Old", 1.0),
+    }
+
+
+@pytest.mark.parametrize("adds", [False, True])
+def test_a_long_log_is_read_from_its_last_snapshot(spark, scratch, monkeypatch, adds):
+    monkeypatch.setattr(changelog, "EPOCH_BATCHES", 4)
+    schema = StructType.fromDDL("k int, v int")
+    log = changelog.ChangeLog(f"{scratch}/log", ["k"], schema, adds=adds, bucket_key="k", buckets=3)
+    expected = {}
+    for batch_id in [0, 1, 2, 3, 3, 4, 4, 5, 9, 10, 11, 12, 13]:  # the last batch before a restart comes again; some are empty
+        log.append(spark.createDataFrame([(batch_id % 5, batch_id), (7, 1)], schema), batch_id)
+        for key, value in ((batch_id % 5, batch_id), (7, 1)):
+            expected.setdefault(key, {})[batch_id] = value
+    want = {k: sum(v.values()) if adds else v[max(v)] for k, v in expected.items()}
+    assert {r.k: r.v for r in log.current(spark).collect()} == want
+    assert len(log._logged(spark).inputFiles()) <= 3 + 2 * 4  # a snapshot's buckets and one epoch
+    buckets = [r[0] for r in spark.createDataFrame([(7, 0)], schema).select(log.bucket()).collect()]
+    assert {r.k: r.v for r in log.current(spark, buckets).collect()}[7] == want[7]
+
+
+def test_utc_days_and_hours_in_any_time_zone(spark):
+    times = spark.createDataFrame([(1709249400,), (1709337599,)], "s long").select(F.timestamp_seconds("s").alias("t"))  # 2024-02-29 23:30 and 2024-03-01 23:59:59
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        found = times.select(utc_date("t").cast("string"), F.unix_seconds(utc_hour("t"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(r) for r in found] == [("2024-02-29", 1709247600), ("2024-03-01", 1709334000)]
+
+
 def test_a_folder_of_part_files_streams_like_one_file(spark, scratch):
     rows = spark.createDataFrame(_events(), SCHEMA)
     rows.repartition(3).write.parquet(f"{scratch}/folder/rating_events.parquet")
