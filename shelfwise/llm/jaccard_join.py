@@ -29,7 +29,7 @@ from shelfwise.llm.components import components
 from shelfwise.llm.rows import written
 
 SHINGLE = 5
-HELD = 1 << 20
+HELD = 1 << 19
 KEPT_DISTANCES = 16
 
 
@@ -94,6 +94,7 @@ def pivot_regions(docs: DataFrame, percent: int) -> DataFrame:
                     size = 0
         if size:
             yield blocks()
+        pa.default_memory_pool().release_unused()  # workers live on; later stages need the room
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by range; one range's pivots are held at a time."""
@@ -119,6 +120,7 @@ def pivot_regions(docs: DataFrame, percent: int) -> DataFrame:
                 held.append((ta.expand_keys(pivots), np.frombuffer(sets, np.int64)))
         if held:
             yield shared()
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select("text").mapInArrow(collect, "range int, pivots binary, sets binary").repartition("range")
     return rows.sortWithinPartitions("range").mapInArrow(meet, "pivot long, set long, n long")
@@ -210,6 +212,7 @@ def join_small(rows: DataFrame, percent: int) -> DataFrame:
                 held.append(batch.slice(a, b - a))
         if held:
             yield links()
+        pa.default_memory_pool().release_unused()
 
     return rows.repartition("family").sortWithinPartitions("family").mapInArrow(join, LINKS)
 
@@ -275,6 +278,7 @@ def linked_groups(docs: DataFrame, percent: int) -> DataFrame:
                 hashes, first = shingle_sets(part.column("text"))
                 columns = [part.column("doc_id"), part.column("_key"), pa.array(np.diff(first)), pa.array(set_ids(hashes, first))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "_key", "size", "set"])
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_key"), "text")
     measured = written(texts.mapInArrow(measure, f"doc_id {kind}, _key long, size long, set long"), "shingle_sets")
