@@ -303,8 +303,10 @@ def fit_als(
     users = _blocks(dealt, "_u", "_i", "_r", "_ub", "_ib", blocks).persist()
     items = _blocks(dealt, "_i", "_u", "_r", "_ib", "_ub", blocks).persist()
     sent = None
-    for _ in range(max_iter):
-        item_factors = _half_step(items, sent, reg, rank, seed).checkpoint()
+    for turn in range(1, max_iter + 1):
+        item_factors = _half_step(items, sent, reg, rank, seed)
+        if turn == max_iter:  # returned as well; earlier ones are only passed on
+            item_factors = item_factors.checkpoint()
         user_factors = _half_step(users, _to_blocks(item_factors), reg).checkpoint()
         sent = _to_blocks(user_factors)
     for held in (data, dealt, users, items):

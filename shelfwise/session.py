@@ -12,7 +12,10 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings the plans are designed for.  Adaptive execution re-plans joins from
@@ -69,3 +72,10 @@ def job_folder(spark: SparkSession, job: str, *keys: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 4) -> list:
+    """``work(item)`` for every item, in order.  Spark runs the jobs of up to ``at_once``
+    items at a time, so that one's small last stages don't leave the cluster idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]]
