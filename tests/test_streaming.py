@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfwise.functions import utc_date, utc_hour
 from shelfwise.streaming import changelog, feed
+from shelfwise.streaming.eventlog import EventLog
 
 T0 = dt.datetime(2024, 3, 1, 10, 15)
 SCHEMA = "event_id long, user_id string, isbn string, book_rating string, op string, event_time timestamp, received_at timestamp, source string"
@@ -207,3 +208,31 @@ def test_answers_resume_after_an_interrupted_write_of_the_lists(spark, small_dir
     spark.range(3).write.parquet(f"{scratch}/out/lists/00000001-cut-short/lists")  # parts without a manifest
     first = stream_answer_requests(spark, small_dir, f"{scratch}/out").count()
     assert first > 0 and stream_answer_requests(spark, small_dir, f"{scratch}/out").count() == first
+
+
+def test_a_copy_arriving_a_year_late_is_dropped_without_state(spark, scratch):
+    year = dt.timedelta(days=365)
+    first = (1, "u1", "b1", "5", "rate", T0, T0, "web")
+    rows = [first, (2, "u1", "b2", "5", "rate", T0 + year, T0 + year, "web"), first, (3, None, None, None, "rate", None, T0, "web"), (3, None, None, None, "rate", None, T0, "web")]
+    _write_in_parts(spark, rows, f"{scratch}/source", 5)
+    out = feed.dedupe_events(spark, f"{scratch}/source", f"{scratch}/out", pattern="feed-*.parquet", max_files_per_trigger=1)
+    assert sorted(r.event_id for r in out.collect()) == [1, 2, 3]
+    assert not os.path.exists(f"{scratch}/out/_checkpoints/events/state")
+
+
+def test_a_batch_cut_short_is_completed_when_it_comes_again(spark, scratch):
+    log = EventLog(f"{scratch}/log", StructType.fromDDL(SCHEMA), by="source")
+    rows = spark.createDataFrame(_events(), SCHEMA)
+    log.add(rows.where("event_id < 6"))  # what a failed attempt left
+    for _ in range(2):
+        log.add(rows)
+        assert sorted(r.event_id for r in log.read(spark).collect()) == list(range(1, 11))
+    assert log.read(spark).where("source = 'app'").count() == 2
+
+
+def test_counting_an_empty_feed_gives_no_rows_and_can_go_on(spark, scratch):
+    os.makedirs(f"{scratch}/source")
+    count = lambda: feed.reader_activity(spark, f"{scratch}/source", f"{scratch}/out", pattern="feed-*.parquet").count()
+    assert count() == 0
+    _write_in_parts(spark, _events(), f"{scratch}/source", 1)
+    assert count() == count() == 4
