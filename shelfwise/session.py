@@ -21,8 +21,8 @@ from pyspark.sql import SparkSession
 # Settings the plans are designed for.  Adaptive execution re-plans joins from
 # runtime sizes (small sides become broadcasts only when measured small),
 # coalesces shuffle partitions and splits skewed join partitions such as the
-# bulk-import reader's.  Stream state (one entry per event id, per reader-book
-# pair, per reader) lives in RocksDB so that it may outgrow executor memory.
+# bulk-import reader's.  Stream state (one entry per reader-book pair, reader or
+# book) lives in RocksDB so that it may outgrow executor memory.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
