@@ -40,6 +40,19 @@ def test_groups_are_exact(spark, monkeypatch, most):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == groups(rows)
 
 
+def test_pages_with_a_common_template_separate_before_any_round(spark, monkeypatch):
+    def rounds(*_):
+        raise AssertionError("unlike pages met in a large family")
+
+    monkeypatch.setattr(jaccard_join, "MOST_SHINGLES", 1000)
+    monkeypatch.setattr(jaccard_join, "join_large", rounds)
+    template = " ".join(f"t{i}" for i in range(60))
+    rows = [(i, template + "".join(f" p{i}x{j}" for j in range(40))) for i in range(60)]
+    rows += [(100 + i, rows[i][1] + " more") for i in range(0, 60, 9)]
+    found = jaccard_join.near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == groups(rows)
+
+
 def test_one_of_each_group_stays(spark):
     rows = near_copies(8)
     kept = jaccard_join.keep_one(documents(spark, rows))
