@@ -121,6 +121,40 @@ def test_skipping_misses_nothing_at_full_reach(monkeypatch, k):
     assert [x.tolist() for x in found] == [x.tolist() for x in (row, column, scores[row, column], rank)]
 
 
+@pytest.mark.parametrize("masking", [False, True])
+def test_ties_and_zero_factors_need_no_more_room_than_lists(monkeypatch, masking):
+    """Readers of zeros, and thousands of books with equal factors, tie everywhere."""
+    r = np.random.default_rng(3)
+    right = np.repeat(r.integers(0, 5, (10, 6)) / 4.0, 900, axis=0)[r.permutation(9000)]
+    left = np.concatenate([np.zeros((30, 6)), np.eye(6), r.integers(0, 5, (20, 6)) / 4.0])
+    widest, cut = [], scoring.SkippingBlock._cut
+    monkeypatch.setattr(scoring, "MOST_CANDIDATES", 5000)
+    monkeypatch.setattr(scoring.SkippingBlock, "_cut", lambda self, v, k, row, column: widest.append(len(row)) or cut(self, v, k, row, column))
+    scores, masked = left @ right.T, None
+    if masking:
+        masked = (np.repeat(np.arange(len(left)), 40), np.concatenate([r.choice(9000, 40, replace=False) for _ in left]))
+        scores[masked] = -np.inf
+    row, column, rank = scoring._best_cells(scores.copy(), 20)
+    found = scoring.SkippingBlock(right, copies=None if masking else 20).best_cells(left, 20, masked=masked)
+    assert [x.tolist() for x in found] == [x.tolist() for x in (row, column, scores[row, column], rank)]
+    assert max(widest) <= 5000 + len(left) * 2 * scoring.SkippingBlock.SEGMENT
+
+
+def test_most_rows_meet_only_the_first_block(spark, monkeypatch):
+    """Books in later blocks cannot reach the lists of readers who found better ones."""
+    r = np.random.default_rng(4)
+    right = {f"b{j:04d}": r.integers(0, 17, 8) / 16 * (2 if j % 10 == 0 else 0.5) for j in range(2000)}
+    left = {f"r{i}": r.integers(0, 17, 8) / 16 for i in range(50)} | {"zero": np.zeros(8)}
+    frames = [spark.createDataFrame([(k, v.tolist()) for k, v in d.items()], f"{name} string, features array<float>") for d, name in ((left, "user_id"), (right, "isbn"))]
+    kept = []
+    monkeypatch.setattr(scoring, "written", lambda df, job: kept.append(df.persist()) or kept[-1])
+    got = {}
+    for x in sorted(top_k(*frames, 5, "user_id", "isbn", right_block_rows=250).collect()):
+        got.setdefault(x.user_id, []).append((x.isbn, x.score))
+    assert got == brute_top_k(left, right, 5)
+    assert kept[0].where("_rank = 0").selectExpr("coalesce(sum(size(_blocks)), 0)").first()[0] < 50
+
+
 def test_approximate_lists_keep_their_limits(spark, data_root):
     """At least 95% of the books, and 14 of every reader's 20, score no less than the exact 20th."""
     folder = str(data_root / "sf0.01")
