@@ -4,8 +4,12 @@ Keys match as exact text: no trimming, case folding or Unicode normalization.
 A rating whose book has k catalogue rows appears k times after the catalogue
 join, exactly as an inner join multiplies rows; ``dedupe_catalogue`` gives one
 row per ISBN when that is not wanted.  No broadcast is forced: adaptive
-execution broadcasts a dimension only when its measured size is small, and
-splits skewed partitions (a bulk-import reader, a bestseller) otherwise.
+execution broadcasts the catalogue only when its measured size is small, and
+splits skewed partitions (a bestseller) otherwise.
+
+One bulk-import reader can have a tenth of all ratings, which then meet in one task.
+Reader ids are unique, so that task looks them up in a hash table of its readers; a
+merge join would first sort all of that reader's ratings in memory.
 """
 
 from __future__ import annotations
@@ -16,18 +20,15 @@ from pyspark.sql import functions as F
 
 def join_ratings_books(ratings: DataFrame, books: DataFrame) -> DataFrame:
     """Ratings matched to catalogue rows on ISBN; orphans and null keys drop out.
-    Columns: user_id, isbn, book_rating, book_title."""
-    return ratings.select("user_id", "isbn", "book_rating").join(
-        books.select("isbn", "book_title"), "isbn", "inner"
-    ).select("user_id", "isbn", "book_rating", "book_title")
-
-
-def join_ratings_readers(rated_books: DataFrame, readers: DataFrame) -> DataFrame:
-    """Catalogue-matched ratings whose reader is registered.  Reader ids are unique,
-    so rows never multiply here.  Columns: user_id, isbn, book_rating, book_title,
-    location."""
-    return rated_books.join(readers.select("user_id", "location"), "user_id", "inner").select(
-        "user_id", "isbn", "book_rating", "book_title", "location"
+    Columns: those of ``ratings`` and book_title."""
+    return ratings.join(books.select("isbn", "book_title"), "isbn", "inner").select(*ratings.columns, "book_title")
+
+
+def join_ratings_readers(ratings: DataFrame, readers: DataFrame) -> DataFrame:
+    """Ratings whose reader is registered.  Reader ids are unique, so rows never
+    multiply here.  Columns: those of ``ratings`` and location."""
+    return ratings.join(readers.select("user_id", "location").hint("shuffle_hash"), "user_id", "inner").select(
+        *ratings.columns, "location"
     )
 
 
