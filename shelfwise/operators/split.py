@@ -30,6 +30,7 @@ def hash_split(
 def random_split(rows: DataFrame, seed: int = 42, train_share: float = 0.8, split: str = "split") -> DataFrame:
     """Add ``split``: each row independently 'train' with probability ``train_share``.
 
-    Rows are sorted within their partitions first, since the draws go by position."""
-    rows = rows.sortWithinPartitions(*rows.columns)
+    The draws go by position, so rows are sorted within their partitions first.  They
+    are dealt out evenly before, so that no task sorts all rows of a busy reader."""
+    rows = rows.repartition(*rows.columns).sortWithinPartitions(*rows.columns)
     return rows.withColumn(split, F.when(F.rand(seed) < train_share, F.lit("train")).otherwise(F.lit("test")))

@@ -45,3 +45,14 @@ def test_ratings_of_a_busy_reader_are_not_sorted_to_find_the_reader(spark, folde
     assert sorted(map(tuple, rows.collect()), key=str) == sorted(
         [("1", "a1", "5"), ("1", "b1", "7"), ("1", "b1", "7"), ("2", "a1", "8"), ("3", "b1", None), ("3", "b1", None)], key=str
     )
+
+
+def test_random_split_deals_out_the_rows_of_a_busy_reader(spark):
+    rows = spark.range(4000).select(F.lit("1").alias("user"), F.col("id").cast("string").alias("item")).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        split = random_split(rows)
+        largest = split.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert largest < 1000 and split.count() == 4000
