@@ -30,8 +30,11 @@ def join_ratings_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_ratings_readers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue-matched ratings of registered readers, with their location."""
-    return inter.join_ratings_readers(join_ratings_books(spark, data_dir), _t(spark, data_dir, "readers"))
+    """Catalogue-matched ratings of registered readers, with their location.  Titles can
+    be long, so they are joined last and never sent on with the ratings."""
+    registered = inter.join_ratings_readers(_t(spark, data_dir, "book_ratings"), _t(spark, data_dir, "readers"))
+    matched = inter.join_ratings_books(registered, _t(spark, data_dir, "books"))
+    return matched.select("user_id", "isbn", "book_rating", "book_title", "location")
 
 
 def project_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,13 @@ def test_ratings_of_a_busy_reader_are_not_sorted_to_find_the_reader(spark, folde
     )
 
 
+def test_titles_are_joined_after_readers(spark, folder, joins):
+    rows = prepare.join_ratings_readers(spark, folder)
+    assert "isbn" in joins(rows)[0]
+    assert rows.columns == ["user_id", "isbn", "book_rating", "book_title", "location"]
+    assert ("1", "b1", "7", "B again", "x") in set(map(tuple, rows.collect())) and rows.count() == 6
+
+
 def test_random_split_deals_out_the_rows_of_a_busy_reader(spark):
     rows = spark.range(4000).select(F.lit("1").alias("user"), F.col("id").cast("string").alias("item")).coalesce(1)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
