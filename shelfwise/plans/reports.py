@@ -206,17 +206,18 @@ def merge_events_into_ratings(spark: SparkSession, data_dir: str, table: str | N
 
 def repair_isbns(rows: DataFrame, books: DataFrame) -> DataFrame:
     """Rows whose ISBN is in the catalogue, as written or in its normal form, which
-    then replaces it.  Other rows are left out."""
+    then replaces it.  Other rows are left out.  Tasks look ISBNs up in a hash table of
+    distinct ones, so they never sort all rows of a bestseller."""
     catalogue = books.select("isbn").distinct()
-    known = rows.join(catalogue.withColumn("_known", F.lit(True)), "isbn", "left")
+    known = rows.join(catalogue.withColumn("_known", F.lit(True)).hint("shuffle_hash"), "isbn", "left")
     repaired = known.withColumn("isbn", F.when(F.col("_known"), F.col("isbn")).otherwise(isbn_normal_form("isbn")))
-    return repaired.join(catalogue, "isbn", "left_semi").select(*rows.columns)
+    return repaired.join(catalogue.hint("shuffle_hash"), "isbn", "left_semi").select(*rows.columns)
 
 
 def clean_current_ratings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Snapshot and feed as one ratings table, ``user_id, isbn, rating``: repaired
     ISBNs, registered readers, catalogue books, one rating per reader and book."""
-    books, readers = _t(spark, data_dir, "books"), _t(spark, data_dir, "readers").select("user_id")
+    books, readers = _t(spark, data_dir, "books"), _t(spark, data_dir, "readers").select("user_id").hint("shuffle_hash")
     events = validate_events(_t(spark, data_dir, "rating_events")).where(F.col("problem").isNull())
     rated, changed = (
         repair_isbns(rows.join(readers, "user_id", "left_semi"), books) for rows in (valid_ratings(_t(spark, data_dir, "book_ratings")), events)

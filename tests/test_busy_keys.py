@@ -63,3 +63,12 @@ def test_random_split_deals_out_the_rows_of_a_busy_reader(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert largest < 1000 and split.count() == 4000
+
+
+def test_repaired_isbns_are_looked_up_without_sorting_ratings(spark, joins):
+    ratings = spark.createDataFrame([("1", "a1"), ("1", "a-1"), ("2", "c1")], "user_id string, isbn string")
+    books = spark.createDataFrame([("a1",), ("a1",)], "isbn string")
+    rows = reports.repair_isbns(ratings, books)
+    found = joins(rows)
+    assert len(found) == 2 and all("ShuffledHashJoin" in line for line in found)
+    assert [tuple(r) for r in rows.collect()] == [("1", "a1"), ("1", "a1")]
