@@ -32,7 +32,7 @@ from shelfwise.operators.split import hash_split
 from shelfwise.plans.evaluation import stored_model_metrics
 from shelfwise.plans.prepare import fitted_dictionaries, ingest_books, ingest_ratings, project_interactions, train_test_split, written_once
 from shelfwise.plans.recommend import TOP_K, catalogue_titles, most_active_reader, one_reader_top_k
-from shelfwise.session import job_folder, run_folder
+from shelfwise.session import job_folder, run_folder, written
 from shelfwise.sources.bundle import BundleError, load_bundle, save_bundle
 from shelfwise.sources.csv import read_csv_with_header
 from shelfwise.sources.tables import files_fingerprint, read_table
@@ -267,20 +267,20 @@ def als_refine_from_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_kind_rows(readers, refreshed)
 
 
+def unanswered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, isbn, label`` of registered readers without stored factors.  Most
+    readers have some, so their ratings are left out before the catalogue is joined."""
+    known = _t(spark, data_dir, "reader_factors").select("user_id").hint("shuffle_hash")
+    ratings = _t(spark, data_dir, "book_ratings").withColumn("label", decimal_label("book_rating")).where(F.col("label").isNotNull())
+    registered = join_ratings_readers(ratings.join(known, "user_id", "left_anti"), _t(spark, data_dir, "readers"))
+    return join_ratings_books(registered, _t(spark, data_dir, "books")).select("user_id", "isbn", "label")
+
+
 def fold_in_reader_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors for readers who have ratings but no stored factors, solved against
     the stored book factors without retraining."""
+    rows = written(unanswered_ratings(spark, data_dir), "fold_in")
     books = _t(spark, data_dir, "book_factors")
-    matched = join_ratings_readers(
-        join_ratings_books(_t(spark, data_dir, "book_ratings"), _t(spark, data_dir, "books")),
-        _t(spark, data_dir, "readers"),
-    )
-    rows = (
-        matched.withColumn("label", decimal_label("book_rating"))
-        .where(F.col("label").isNotNull())
-        .join(_t(spark, data_dir, "reader_factors").select("user_id"), "user_id", "left_anti")
-        .select("user_id", "isbn", "label")
-    )
     return solve_side(rows, books, "user_id", "isbn")
 
 

@@ -72,3 +72,10 @@ def test_repaired_isbns_are_looked_up_without_sorting_ratings(spark, joins):
     found = joins(rows)
     assert len(found) == 2 and all("ShuffledHashJoin" in line for line in found)
     assert [tuple(r) for r in rows.collect()] == [("1", "a1"), ("1", "a1")]
+
+
+def test_readers_with_factors_are_left_out_before_other_joins(spark, folder, joins):
+    rows = training.unanswered_ratings(spark, folder)
+    found = joins(rows)
+    assert len(found) == 3 and "LeftAnti" in found[-1]
+    assert [tuple(r) for r in rows.collect()] == [("2", "a1", 8.0)]
