@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import factorization
-from shelfwise.operators.factorization import fit_als, nnls_many, nnls_normal, solve_side
+from shelfwise.operators.factorization import fit_als, nnls_few, nnls_many, nnls_normal, solve_side
 
 
 def brute_force_nnls(a, b):
@@ -112,3 +112,13 @@ def test_a_stack_of_solves_equals_single_ones():
     want = np.array([nnls_normal(a, b) for a, b in zip(grams, rhs)])
     assert np.allclose(nnls_many(grams, rhs), want, atol=1e-9)
     assert np.allclose(nnls_many(grams, rhs, rounds=1), want, atol=1e-9)  # the rest one by one
+
+
+def test_systems_with_few_rows_equal_their_normal_equations():
+    rng = np.random.default_rng(5)
+    y, r, penalty = rng.normal(size=(200, 4, 9)), rng.normal(size=(200, 4)) * 5, rng.uniform(0.1, 1, 200)
+    y[:50, 3], r[:50, 3] = 0, 0  # padding
+    r[0] = 0
+    want = np.array([nnls_normal(a.T @ a + p * np.eye(9), a.T @ b) for a, b, p in zip(y, r, penalty)])
+    assert np.allclose(nnls_few(y, r, penalty), want, atol=1e-9)
+    assert np.allclose(nnls_few(y, r, penalty, rounds=1), want, atol=1e-9)  # the rest one by one
