@@ -38,7 +38,7 @@ RANK = 25
 MAX_ITER = 5
 REG_PARAM = 0.09
 SEED = 42
-BLOCK_ROWS = 250_000  # rating rows of a block; their factors take 50 MB at rank 25
+BLOCK_ROWS = 2_000_000  # rating rows of a block, whose partners' factors take at most 200 MB at rank 25
 PIECE_ROWS = 32_768
 SOLVED_TOGETHER = 512
 
@@ -149,7 +149,7 @@ def _deal(rows: DataFrame, key: str, other: str, name: str, numbers: Column) ->
     busy = rows.groupBy(F.col(key).alias("_busy")).agg(F.ceil(F.count(F.lit(1)) / PIECE_ROWS).alias("_pieces")).where("_pieces > 1")
     piece = F.coalesce(F.pmod(F.xxhash64(other), F.col("_pieces")), F.lit(0))
     return (
-        rows.join(busy, F.col(key) == F.col("_busy"), "left")
+        rows.join(F.broadcast(busy), F.col(key) == F.col("_busy"), "left")  # at most one in PIECE_ROWS rows
         .withColumns({name: block_of(F.xxhash64(key, piece), numbers), f"{name}_cut": F.col("_pieces").isNotNull()})
         .drop("_busy", "_pieces")
     )
@@ -299,7 +299,9 @@ def _to_blocks(factors: DataFrame) -> DataFrame:
 
 
 def _block_count(rows: DataFrame) -> int:
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / BLOCK_ROWS))
+    """Few blocks, since each gets its own copy of the factors it needs; as many for every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows.count() / (BLOCK_ROWS * cores)))
 
 
 def solve_side(
