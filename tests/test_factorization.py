@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import factorization
-from shelfwise.operators.factorization import fit_als, nnls_few, nnls_many, nnls_normal, solve_side
+from shelfwise.operators.factorization import deal_ratings, fit_als, nnls_few, nnls_many, nnls_normal, solve_side, train_factors
 
 
 def brute_force_nnls(a, b):
@@ -122,3 +122,16 @@ def test_systems_with_few_rows_equal_their_normal_equations():
     want = np.array([nnls_normal(a.T @ a + p * np.eye(9), a.T @ b) for a, b, p in zip(y, r, penalty)])
     assert np.allclose(nnls_few(y, r, penalty), want, atol=1e-9)
     assert np.allclose(nnls_few(y, r, penalty, rounds=1), want, atol=1e-9)  # the rest one by one
+
+
+def test_ratings_dealt_once_serve_several_trainings(spark):
+    df = _planted(spark)
+    dealt = deal_ratings(df, "user", "item")
+    assert dealt.users.is_cached and dealt.items.is_cached
+    for rank in (3, 5):
+        for found, want in zip(train_factors(dealt, rank=rank, max_iter=2), fit_als(df, "user", "item", rank=rank, max_iter=2)):
+            key = found.columns[0]
+            found, want = ({r[key]: r.features for r in side.collect()} for side in (found, want))
+            assert found.keys() == want.keys()
+            assert all(np.allclose(found[k], want[k], atol=1e-5) for k in want)
+    dealt.release()
