@@ -2,10 +2,13 @@
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwise.llm import jaccard_join, minhash
+from shelfwise.llm import jaccard_join, minhash, repeats
 from tests.llm.texts import documents, shingles
 
 
@@ -53,6 +56,19 @@ def test_pages_with_a_common_template_separate_before_any_round(spark, monkeypat
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == groups(rows)
 
 
+def test_sets_of_a_large_family_take_little_more_memory_than_they_hold():
+    r = random.Random(3)
+    texts = pa.array([" ".join(f"w{r.randrange(10**6)}" for _ in range(300)) for _ in range(3000)])
+    bodies = pa.RecordBatch.from_arrays([repeats.pack(texts)], names=["_body"])
+    tracemalloc.start()
+    hashes, first = jaccard_join.sets_of_bodies(bodies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * hashes.nbytes
+    whole = jaccard_join.shingle_sets(texts)
+    assert np.array_equal(hashes, whole[0]) and np.array_equal(first, whole[1])
+
+
 def test_one_of_each_group_stays(spark):
     rows = near_copies(8)
     kept = jaccard_join.keep_one(documents(spark, rows))
